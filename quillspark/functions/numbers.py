@@ -48,5 +48,5 @@ def trimmed_id(text: Column) -> Column:
 
 def optional_int(text: Column) -> Column:
     """Integer text or an integer-valued decimal (``3.0``) -> bigint; null, '' or other -> null."""
-    d = F.when(text.rlike(r"^\s*-?[0-9]+(\.[0-9]*)?\s*$"), F.trim(text).try_cast("decimal(38,9)"))
+    d = F.when(text.rlike(r"^-?[0-9]+(\.[0-9]*)?$"), text.try_cast("decimal(38,9)"))
     return F.when(d == F.floor(d), d.try_cast("bigint"))

@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Tags that open and close on one line; entities and script bodies are left alone.
 TAG = "<[^>\n]*>"
@@ -40,7 +41,7 @@ def _fold(s: str | None) -> str | None:
     return "".join(ch for ch in unicodedata.normalize("NFKD", s.lower()) if not unicodedata.combining(ch))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def slug_fold(titles: pd.Series) -> pd.Series:
     """Lower-case and drop accents (Unicode NFKD without combining marks), batch-wise."""
     return titles.map(_fold)
