@@ -423,3 +423,17 @@ SELECT primary_isbn, doc_id, updated_at, title, publisher, asin FROM (
   FROM book_docs WHERE primary_isbn IS NOT NULL
 ) WHERE rn = 1
 """
+
+
+# --- near-duplicate descriptions ----------------------------------------------------------
+
+
+def description_near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of documents whose descriptions are near copies (3-shingle Jaccard >= 0.8).
+
+    Catches re-exported and copied blurbs. Uses MinHash banding, so pairs at 0.9 or more
+    are found with probability above 0.999, and every returned pair's similarity is exact.
+    """
+    from quillspark.operators.near_duplicates import near_duplicate_pairs
+
+    return near_duplicate_pairs(_docs(spark, data_dir), "doc_id", "description", threshold=threshold)
