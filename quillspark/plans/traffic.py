@@ -533,3 +533,16 @@ WHERE asin IS NOT NULL AND asin <> ''
   AND asin NOT IN (SELECT asin FROM book_docs WHERE asin IS NOT NULL)
 GROUP BY asin
 """
+
+
+def publish_traffic_monthly(
+    spark: SparkSession, data_dir: str, target_path: str, start: str = DEFAULT_START, as_of: str | dt.date | None = None
+) -> int:
+    """Append the backfilled months to the month-partitioned table at ``target_path``.
+
+    Only months not yet in the target are written, one partition each; a rerun adds
+    nothing. Returns the number of months added.
+    """
+    from quillspark.sinks.tables import append_new_partitions
+
+    return append_new_partitions(spark, traffic_monthly(spark, data_dir, start, as_of), target_path, "date")
