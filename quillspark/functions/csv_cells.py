@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field: at the start or after a comma, either a quoted run (doubled quotes allowed,
-# commas and line feeds inside) or an unquoted run without commas.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# commas and line feeds inside) or an unquoted run without commas. Possessive quantifiers
+# keep matching linear and free of deep backtracking on long quoted cells.
+CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def unquote(cell: Column) -> Column:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A metric is an optional minus sign and digits with at most one decimal point.
-LENIENT_NUMBER = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# A metric is an optional minus sign and digits with at most one decimal point, possibly
+# led or trailed by characters other than digits, '-' and '.' (such as '%', '<' or '(').
+LENIENT_CELL = r"^[^0-9.\-]*+(-?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++))[^0-9.\-]*+$"
 # A plain decimal: optional minus, digits, optional point followed by digits.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 # A plain integer: optional minus and digits.
@@ -20,9 +21,12 @@ def lenient_number(text: Column) -> Column:
     removed and the result trimmed; what is left must be an optional '-' then digits with
     at most one '.', else the value is null. ``12.5%`` gives 12.5, ``<0.01%`` 0.01,
     ``(5.0)`` 5.0, ``1 2`` and ``1e5`` null. Percentages are not divided by 100.
+
+    Evaluated as one anchored regular expression on the text without commas: other
+    characters may only lead or trail the number, since inside it they would leave a gap.
     """
-    cleaned = F.trim(F.replace(F.regexp_replace(text, r"[^0-9,.\-]", " "), F.lit(","), F.lit("")))
-    return F.when(cleaned.rlike(LENIENT_NUMBER), cleaned.try_cast("double"))
+    number = F.regexp_extract(F.replace(text, F.lit(","), F.lit("")), LENIENT_CELL, 1)
+    return F.when(number != "", number.try_cast("double"))
 
 
 def plain_decimal(text: Column, precision: int = 10, scale: int = 2) -> Column:

@@ -18,7 +18,7 @@ from quillspark.functions.numbers import lenient_number
 from quillspark.operators.calendar import missing_months
 from quillspark.plans import sqlparts as q
 from quillspark.sources.reports import METRIC_HEADERS, METRICS, first_landings, report_files, report_rows
-from quillspark.tables import read_table
+from quillspark.tables import read_table, spread_small_input
 
 DEFAULT_START = "2018-01-01"
 GRACE_DAYS = 45
@@ -27,7 +27,7 @@ MONTHLY_COLUMNS = ["date", "asin", "title", *METRICS]
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "traffic_lines")
+    return spread_small_input(read_table(spark, data_dir, "traffic_lines"))
 
 
 def _checked_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,9 +147,11 @@ def traffic_cells_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data records as (header, value) cells by position, whatever each file's column order."""
     first = first_landings(_lines(spark, data_dir))
     files = report_files(first).select("path", "landed_at", "header")
-    data = first.where(F.col("line_no") >= 3).join(files, ["path", "landed_at"])
-    cells = data.select("path", "line_no", "header", csv_cells(F.col("record")).alias("cells"))
-    exploded = cells.select("path", "line_no", "cells", F.posexplode("header").alias("pos", "header"))
+    records = first.where(F.col("line_no") >= 3).select(
+        "path", "landed_at", "line_no", csv_cells(F.col("record")).alias("cells")
+    )
+    data = records.join(files, ["path", "landed_at"])
+    exploded = data.select("path", "line_no", "cells", F.posexplode("header").alias("pos", "header"))
     return exploded.select(
         "path",
         "line_no",
