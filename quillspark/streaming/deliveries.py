@@ -46,6 +46,7 @@ def process_deliveries(spark: SparkSession, landing_dir: str, state_dir: str, pa
     stream = (
         spark.readStream.schema(DELIVERY_SCHEMA)
         .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", 1)
         .parquet(landing_dir)
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from quillspark.functions.dates import path_date
 from quillspark.session import fresh_dir
@@ -26,6 +26,17 @@ LINES_SCHEMA = StructType(
 )
 PATHS_SCHEMA = StructType([StructField("path", StringType()), StructField("landed_at", TimestampNTZType())])
 STAGING_COLUMNS = ["path", "landed_at", "line_no", "date", "asin", "title", *METRICS]
+STAGING_SCHEMA = StructType(
+    [
+        StructField("path", StringType()),
+        StructField("landed_at", TimestampNTZType()),
+        StructField("line_no", IntegerType()),
+        StructField("date", DateType()),
+        StructField("asin", StringType()),
+        StructField("title", StringType()),
+        *[StructField(m, DoubleType()) for m in METRICS],
+    ]
+)
 GRACE_DAYS = 45
 
 
@@ -35,6 +46,7 @@ def landed_lines(spark: SparkSession, landing_dir: str, pattern: str = "traffic_
     return (
         spark.readStream.schema(LINES_SCHEMA)
         .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", 1)
         .parquet(landing_dir)
     )
@@ -64,7 +76,7 @@ def ingest_traffic_files(spark: SparkSession, landing_dir: str, state_dir: str,
         batch.unpersist()
 
     run_available(landed_lines(spark, landing_dir, pattern), state_dir, handle, "traffic_files")
-    return spark.read.parquet(f"{state_dir}/staging").select(*STAGING_COLUMNS)
+    return read_batches(spark, state_dir, "staging", STAGING_SCHEMA).select(*STAGING_COLUMNS)
 
 
 def traffic_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
