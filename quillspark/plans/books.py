@@ -444,13 +444,6 @@ def publish_title_subjects(
 ) -> None:
     """Write the subject lookup as a UTF-8 CSV and reload it into two tables: the first
     loads '' as null, the second keeps ''. The rows are computed once."""
-    from quillspark.session import fresh_dir
-    from quillspark.sinks.files import write_csv
-    from quillspark.sinks.tables import reload_table
-
-    stage = fresh_dir(spark, "title-subjects")
-    title_subjects(spark, data_dir).write.parquet(stage)
-    rows = spark.read.parquet(stage)
-    write_csv(rows, csv_path)
-    for table, empty_is_null in targets:
-        reload_table(spark, rows, table, empty_is_null)
+    from quillspark.sinks.tables import dual_publish
+
+    dual_publish(spark, title_subjects(spark, data_dir), list(targets), csv_path)

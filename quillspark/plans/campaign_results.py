@@ -1,7 +1,7 @@
 """Campaign results resolved to work ISBNs by ISBN, then ASIN, then exact title.
 
-Each report row's ISBN and ASIN lists are exploded into candidates (a per-row product),
-keeping list positions so that "first" means report order. Tiers run in order and an
+Each report row's ISBN list is exploded into candidates, keeping list positions so that
+"first" means report order. Tiers run in order and an
 earlier tier always wins:
 
 1. ISBN tier: ISBN token -> active crosswalk pair.
@@ -32,14 +32,20 @@ LEAD_COLUMNS = ["isbn13", "featured_date", "deal_price_us"]
 
 
 def ordered_candidates(reports: DataFrame) -> DataFrame:
-    """Candidates with an ordinal (file, row, ISBN position, ASIN position)."""
+    """Candidates with an ordinal (file, row, ISBN position, ASIN position).
+
+    Only the first ASIN of each row is carried: the reduction after the ISBN tier keeps the
+    smallest ordinal of every group, which always has ASIN position 0, so the other ASINs
+    of the per-row product could never reach a later tier. This keeps the candidates at
+    one per ISBN token instead of ISBN tokens times ASIN tokens.
+    """
     null_token = F.array(F.lit(None).cast("string"))
     base = reports.withColumn("isbns", strip_formula_quotes(F.col("isbns")))
     c = base.select(
         "*", F.posexplode(F.coalesce(F.split("isbns", ","), null_token)).alias("isbn_pos", "isbn_token")
-    ).select("*", F.posexplode(F.coalesce(F.split("asins", ","), null_token)).alias("asin_pos", "asin_token"))
-    return c.withColumn("ordinal", F.struct("report_file", "row_no", "isbn_pos", "asin_pos")).drop(
-        "report_file", "row_no", "isbn_pos", "asin_pos"
+    ).withColumn("asin_token", F.get(F.split("asins", ","), 0))
+    return c.withColumn("ordinal", F.struct("report_file", "row_no", "isbn_pos")).drop(
+        "report_file", "row_no", "isbn_pos"
     )
 
 
