@@ -12,4 +12,12 @@ Subpackages:
 * ``streaming``  incremental ingestion of landed files and deliveries with restartable progress.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Python functions shipped to executors (the slug folding UDF, workbook decoding) are
+# serialized with their code, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
