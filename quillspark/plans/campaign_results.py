@@ -56,23 +56,27 @@ def keep_first(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def resolve(cands: DataFrame, isbn_pairs: DataFrame, asin_pairs: DataFrame, title_pairs: DataFrame) -> DataFrame:
-    """Run the three tiers; returns candidates with ``primary_isbn13`` (null when unresolved)."""
-    columns = [c for c in cands.columns] + ["primary_isbn13"]
-    tier1 = cands.join(isbn_pairs, cands.isbn_token == isbn_pairs.isbn13, "left").select(*columns)
-    tier1 = keep_first(tier1, TIER_KEYS).select(*columns)
+    """Run the three tiers; returns candidates with ``primary_isbn13`` (null when unresolved)
+    and ``tier``, the tier that resolved them (null when none did)."""
+    columns = [c for c in cands.columns] + ["primary_isbn13", "tier"]
+    tier1 = cands.join(isbn_pairs, cands.isbn_token == isbn_pairs.isbn13, "left").withColumn(
+        "tier", F.when(F.col("primary_isbn13").isNotNull(), F.lit("isbn"))
+    )
+    tier1 = keep_first(tier1.select(*columns), TIER_KEYS).select(*columns)
 
-    def next_tier(df: DataFrame, pairs: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    def next_tier(df: DataFrame, pairs: DataFrame, left_key: str, right_key: str, name: str) -> DataFrame:
         done = df.where(F.col("primary_isbn13").isNotNull())
-        todo = df.where(F.col("primary_isbn13").isNull()).drop("primary_isbn13")
-        matched = todo.join(pairs, todo[left_key] == pairs[right_key], "left").select(*columns)
-        return done.unionByName(matched)
+        todo = df.where(F.col("primary_isbn13").isNull()).drop("primary_isbn13", "tier")
+        matched = todo.join(pairs, todo[left_key] == pairs[right_key], "left").withColumn(
+            "tier", F.when(F.col("primary_isbn13").isNotNull(), F.lit(name))
+        )
+        return done.unionByName(matched.select(*columns))
 
-    tier2 = keep_first(next_tier(tier1, asin_pairs, "asin_token", "lk_asin"), TIER_KEYS).select(*columns)
-    return next_tier(tier2, title_pairs, "title", "lk_title")
+    tier2 = keep_first(next_tier(tier1, asin_pairs, "asin_token", "lk_asin", "asin"), TIER_KEYS).select(*columns)
+    return next_tier(tier2, title_pairs, "title", "lk_title", "title")
 
 
-def campaign_results_from(reports: DataFrame, pricing: DataFrame, feed: DataFrame) -> DataFrame:
-    """Typed campaign results with their resolved work ISBN, key columns first."""
+def _lookups(pricing: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     isbn_pairs = isbn_lookup(pricing)
     asin_pairs = (
         feed.where(F.col("asin").isNotNull() & F.col("primary_isbn13").isNotNull() & (F.col("primary_isbn13") != ""))
@@ -84,25 +88,47 @@ def campaign_results_from(reports: DataFrame, pricing: DataFrame, feed: DataFram
         .select(F.col("title").alias("lk_title"), "primary_isbn13")
         .distinct()
     )
-    resolved = resolve(ordered_candidates(reports), isbn_pairs, asin_pairs, title_pairs)
-    raw = resolved.drop("isbns", "asins", "isbn_token", "asin_token", "ordinal").distinct()
+    return isbn_pairs, asin_pairs, title_pairs
+
+
+def campaign_results_from(reports: DataFrame, pricing: DataFrame, feed: DataFrame) -> DataFrame:
+    """Typed campaign results with their resolved work ISBN, key columns first."""
+    resolved = resolve(ordered_candidates(reports), *_lookups(pricing, feed))
+    raw = resolved.drop("isbns", "asins", "isbn_token", "asin_token", "ordinal", "tier").distinct()
     typed = raw.select(F.col("primary_isbn13").alias("isbn13"), *typed_columns()).distinct()
     rest = [c for c in typed.columns if c not in LEAD_COLUMNS]
     return typed.select(*LEAD_COLUMNS, *rest)
 
 
-def campaign_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve each campaign report row to work ISBNs and publish typed campaign results.
+def tier_counts_from(reports: DataFrame, pricing: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per matching tier (isbn, asin, title, unresolved): resolved rows and campaigns."""
+    resolved = resolve(ordered_candidates(reports), *_lookups(pricing, feed))
+    rows = resolved.select("campaign_id", "title", "author", "featured_date", "deal_cost", "primary_isbn13", "tier").distinct()
+    return rows.groupBy(F.coalesce("tier", F.lit("unresolved")).alias("tier")).agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("campaign_id").alias("campaigns")
+    )
 
-    The ASIN tier uses the title links feed built from the same exports. Publish with
-    ``quillspark.sinks.tables.replace_table`` (key columns first, declared types).
-    """
-    feed = build_title_links(
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_title_links(
         read_table(spark, data_dir, "book_docs"),
         read_table(spark, data_dir, "newsletter_books"),
         read_table(spark, data_dir, "pricing"),
         read_table(spark, data_dir, "catalog_asins"),
         read_table(spark, data_dir, "kep_titles"),
     )
-    return campaign_results_from(read_table(spark, data_dir, "campaign_reports"), read_table(spark, data_dir, "pricing"), feed)
 
+
+def campaign_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load check of campaign matching: how many rows and campaigns each tier resolved and
+    how many stay unresolved, to watch the share that falls through to title matching."""
+    return tier_counts_from(read_table(spark, data_dir, "campaign_reports"), read_table(spark, data_dir, "pricing"), _feed(spark, data_dir))
+
+
+def campaign_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve each campaign report row to work ISBNs and publish typed campaign results.
+
+    The ASIN tier uses the title links feed built from the same exports. Publish with
+    ``quillspark.sinks.tables.replace_table`` (key columns first, declared types).
+    """
+    return campaign_results_from(read_table(spark, data_dir, "campaign_reports"), read_table(spark, data_dir, "pricing"), _feed(spark, data_dir))

@@ -124,6 +124,10 @@ def test_campaign_matching_example(spark, schemas):
     assert len(out.columns) == 30
     got = Counter((r.campaign_id, r.isbn13) for r in out.collect())
     assert got == Counter([(1, "P1"), (2, "P3"), (3, None), (4, "P4a"), (4, "P4b"), (5, "P1"), (5, None)])
+    from quillspark.plans.campaign_results import tier_counts_from
+
+    tiers = {r.tier: (r.rows, r.campaigns) for r in tier_counts_from(reports, pricing, feed).collect()}
+    assert tiers == {"isbn": (2, 2), "asin": (1, 1), "title": (2, 1), "unresolved": (2, 2)}
 
 
 def test_promo_overlaps_on_built_rows(spark, schemas, tmp_tables):
