@@ -18,7 +18,7 @@ from quillspark.functions.numbers import lenient_number
 from quillspark.operators.calendar import missing_months
 from quillspark.plans import sqlparts as q
 from quillspark.sources.reports import METRIC_HEADERS, METRICS, first_landings, report_files, report_rows
-from quillspark.tables import read_table, spread_small_input
+from quillspark.tables import read_table, small_input_parallelism, spread
 
 DEFAULT_START = "2018-01-01"
 GRACE_DAYS = 45
@@ -27,19 +27,21 @@ MONTHLY_COLUMNS = ["date", "asin", "title", *METRICS]
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_small_input(read_table(spark, data_dir, "traffic_lines"))
+    return read_table(spark, data_dir, "traffic_lines")
 
 
 def _checked_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data records of files whose stated period starts on the file's month."""
-    first = first_landings(_lines(spark, data_dir))
+    lines = _lines(spark, data_dir)
+    first = first_landings(lines)
     files = report_files(first).where(F.col("period_ok"))
-    return report_rows(first, files)
+    return report_rows(first, files, tasks=small_input_parallelism(lines))
 
 
 def _all_rows(spark: SparkSession, data_dir: str, raw_metrics: bool = False) -> DataFrame:
-    first = first_landings(_lines(spark, data_dir))
-    return report_rows(first, report_files(first), raw_metrics=raw_metrics)
+    lines = _lines(spark, data_dir)
+    first = first_landings(lines)
+    return report_rows(first, report_files(first), raw_metrics=raw_metrics, tasks=small_input_parallelism(lines))
 
 
 # --- backfill -----------------------------------------------------------------------------
@@ -72,10 +74,11 @@ def traffic_monthly(
     with ``quillspark.sinks.tables.append_new_partitions`` so that a rerun adds nothing.
     """
     wanted = traffic_months_to_fetch(spark, data_dir, start, as_of)
-    first = first_landings(_lines(spark, data_dir))
+    lines = _lines(spark, data_dir)
+    first = first_landings(lines)
     files = report_files(first).where(F.col("period_ok"))
     files = files.join(wanted.withColumnRenamed("date", "file_month"), "file_month", "left_semi")
-    rows = report_rows(first, files)
+    rows = report_rows(first, files, tasks=small_input_parallelism(lines))
     return rows.select(
         "date",
         F.nullif(F.col("asin"), F.lit("")).alias("asin"),
@@ -145,9 +148,10 @@ SELECT path, file_month, stated_start FROM files3 WHERE NOT period_ok
 
 def traffic_cells_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data records as (header, value) cells by position, whatever each file's column order."""
-    first = first_landings(_lines(spark, data_dir))
+    lines = _lines(spark, data_dir)
+    first = first_landings(lines)
     files = report_files(first).select("path", "landed_at", "header")
-    records = first.where(F.col("line_no") >= 3).select(
+    records = spread(first.where(F.col("line_no") >= 3), small_input_parallelism(lines)).select(
         "path", "landed_at", "line_no", csv_cells(F.col("record")).alias("cells")
     )
     data = records.join(files, ["path", "landed_at"])
@@ -192,7 +196,7 @@ def traffic_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     landings = lines.groupBy("path").agg(F.countDistinct("landed_at").alias("landings"))
     first = first_landings(lines)
     files = report_files(first)
-    rows = report_rows(first, files)
+    rows = report_rows(first, files, tasks=small_input_parallelism(lines))
     nulls = sum(F.col(m).isNull().cast("long") for m in METRICS)
     per_file = rows.groupBy("path").agg(
         F.count(F.lit(1)).alias("records"),

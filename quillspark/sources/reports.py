@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quillspark.functions.csv_cells import csv_cells
 from quillspark.functions.dates import path_date, period_start
 from quillspark.functions.numbers import lenient_number
+from quillspark.tables import spread
 
 # Header text of each report column we read, with the output column name, in output order.
 ID_HEADERS = {"ASIN": "asin", "Product Title": "title"}
@@ -78,26 +79,27 @@ def _cell(name: str, array: str = "cells") -> Column:
     return F.try_element_at(F.col(array), F.col(f"pos_{name}"))
 
 
-def parsed_records(first: DataFrame) -> DataFrame:
+def parsed_records(first: DataFrame, tasks: int | None = None) -> DataFrame:
     """Data records (line_no >= 3) with their cells and every cell's lenient number.
 
     All per-record parsing happens here, in the tasks that read the records, before any
     join: the later join with the per-file header positions only picks array elements,
     so parsing stays spread over the input splits whatever join strategy runs.
     """
-    return first.where(F.col("line_no") >= 3).select(
+    return spread(first.where(F.col("line_no") >= 3), tasks).select(
         "path", "landed_at", "line_no", "record", csv_cells(F.col("record")).alias("cells")
     ).withColumn("numbers", F.transform(F.col("cells"), lenient_number))
 
 
-def report_rows(first: DataFrame, files: DataFrame, raw_metrics: bool = False) -> DataFrame:
+def report_rows(first: DataFrame, files: DataFrame, raw_metrics: bool = False, tasks: int | None = None) -> DataFrame:
     """One row per data record (line_no >= 3) of the given files, with header-named cells.
 
     ``files`` may be pre-filtered (period check, wanted months) so that only those files'
     records are returned. Metrics are lenient numbers unless ``raw_metrics`` keeps the text.
+    ``tasks`` spreads a small input before parsing (see ``tables.small_input_parallelism``).
     """
     positions = [c for c in files.columns if c.startswith("pos_")]
-    records = parsed_records(first)
+    records = parsed_records(first, tasks)
     if raw_metrics:
         records = records.drop("numbers")
     data = records.join(files.select("path", "landed_at", "file_month", "period_ok", *positions), ["path", "landed_at"])

@@ -10,14 +10,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the session has cores.
+def small_input_parallelism(df: DataFrame) -> int | None:
+    """The number of tasks to spread CPU-heavy per-row work over when the scan ``df``
+    arrives in fewer splits than the session has cores; None otherwise.
 
     Report parsing costs tens of microseconds per record, so a small input held in one or
-    two files would otherwise be parsed by one or two tasks. Large inputs already arrive in
-    many splits and are returned unchanged, without a shuffle.
+    two files would otherwise be parsed by one or two tasks. Large inputs arrive in many
+    splits, get None, and are never repartitioned. Only the scan is planned for this
+    check; nothing is executed.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return cores if df.rdd.getNumPartitions() < cores else None
+
+
+def spread(df: DataFrame, tasks: int | None) -> DataFrame:
+    """Round-robin ``df`` over ``tasks`` partitions, or leave it as it is when None."""
+    return df if tasks is None else df.repartition(tasks)
