@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from quillspark.functions.text import strip_formula_quotes
 from quillspark.plans.campaigns import isbn_lookup, typed_columns
-from quillspark.plans.title_links import build_title_links
+from quillspark.plans.title_links import feed_asin_pairs
 from quillspark.tables import read_table
 
 TIER_KEYS = ["campaign_id", "title", "author", "featured_date", "deal_cost", "primary_isbn13"]
@@ -110,7 +110,8 @@ def tier_counts_from(reports: DataFrame, pricing: DataFrame, feed: DataFrame) ->
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_title_links(
+    """ASIN -> work pairs of the title links feed built from the same exports."""
+    return feed_asin_pairs(
         read_table(spark, data_dir, "book_docs"),
         read_table(spark, data_dir, "newsletter_books"),
         read_table(spark, data_dir, "pricing"),

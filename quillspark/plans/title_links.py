@@ -46,6 +46,25 @@ def build_title_links(
     return feed.select(*FEED_COLUMNS).distinct()
 
 
+def feed_asin_pairs(
+    docs: DataFrame, news: DataFrame, pricing: DataFrame, catalog: DataFrame, kep: DataFrame
+) -> DataFrame:
+    """Distinct (asin, primary_isbn13) pairs of the feed, without building its other columns.
+
+    A document's ASINs appear in the feed when it has at least one link row, so the pairs
+    come from the ASIN rows of documents that have links.
+    """
+    partner_asins = docs.where(F.col("partner_title").isNotNull()).select("doc_id", "asin")
+    asins = (
+        active_asin_rows(docs, catalog, pricing).select("doc_id", "asin")
+        .unionByName(inactive_asin_rows(docs, kep, pricing).select("doc_id", "asin"))
+        .unionByName(partner_asins)
+    )
+    linked = backfilled_links(docs, news).unionByName(partner_links(docs, news)).select("doc_id").distinct()
+    works = docs.select("doc_id", F.col("primary_isbn").alias("primary_isbn13"))
+    return asins.join(linked, "doc_id", "left_semi").join(works, "doc_id").select("asin", "primary_isbn13").distinct()
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
     names = ["book_docs", "newsletter_books", "pricing", "catalog_asins", "kep_titles"]
     return tuple(read_table(spark, data_dir, n) for n in names)

@@ -145,3 +145,11 @@ def test_promo_overlaps_on_built_rows(spark, schemas, tmp_tables):
     d = tmp_tables({"promo_sheets": make_df(spark, schemas["promo_sheets"], rows)})
     got = sorted((r.a_campaign, r.b_campaign) for r in promo_overlaps(spark, d).collect())
     assert got == sorted([("E", "A"), ("E", "B"), ("E", "C"), ("E", "D"), ("A", "B"), ("B", "C")])
+
+
+def test_feed_asin_pairs_match_feed(spark, sf001):
+    from quillspark.plans.title_links import _inputs, build_title_links, feed_asin_pairs
+
+    inputs = _inputs(spark, sf001)
+    full = {tuple(r) for r in build_title_links(*inputs).select("asin", "primary_isbn13").distinct().collect()}
+    assert {tuple(r) for r in feed_asin_pairs(*inputs).collect()} == full
