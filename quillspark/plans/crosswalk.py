@@ -98,7 +98,7 @@ def pricing_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     p = read_table(spark, data_dir, "pricing")
     key = F.struct(
-        (-F.unix_micros(F.col("updated_at").cast("timestamp"))).alias("t"),
+        (-F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', updated_at)")).alias("t"),
         F.col("primary_isbn13").isNull().alias("p_null"),
         F.col("primary_isbn13").alias("p"),
         F.col("list_price").isNull().alias("l_null"),
