@@ -133,3 +133,76 @@ def campaign_results(spark: SparkSession, data_dir: str) -> DataFrame:
     ``quillspark.sinks.tables.replace_table`` (key columns first, declared types).
     """
     return campaign_results_from(read_table(spark, data_dir, "campaign_reports"), read_table(spark, data_dir, "pricing"), _feed(spark, data_dir))
+
+
+def _campaign_results_sql() -> str:
+    from quillspark.plans import sqlparts as q
+    from quillspark.plans.campaigns import COUNTRIES
+    from quillspark.plans.title_links import feed_ctes
+
+    keys = "campaign_id, title, author, featured_date, deal_cost, primary_isbn13"
+    typed = ", ".join(
+        [
+            "primary_isbn13 AS isbn13",
+            f"{q.us_date('featured_date')} AS featured_date",
+            f"{q.plain_decimal('deal_price_us')} AS deal_price_us",
+            f"{q.trimmed_id('campaign_id')} AS campaign_id",
+            "title", "author", "category", "state",
+            f"{q.us_date('submitted_date')} AS submitted_date",
+            f"{q.us_date('end_date')} AS end_date",
+            q.plain_decimal("replace(replace(deal_cost, '$', ''), ',', '')") + " AS deal_cost",
+        ]
+        + [f"{q.plain_decimal(f'deal_price_{c}')} AS deal_price_{c}" for c in COUNTRIES if c != "us"]
+        + [f"{q.plain_integer(f'estimated_subscribers_{c}')} AS estimated_{c}_subscribers" for c in COUNTRIES]
+        + [f"{q.plain_integer(f'total_clicks_{c}')} AS total_clicks_{c}" for c in COUNTRIES]
+        + [f"{q.plain_decimal(f'total_sales_{c}')} AS total_sales_{c}" for c in COUNTRIES]
+    )
+    return f"""
+WITH {feed_ctes()},
+feed_pairs AS (
+  SELECT DISTINCT a.asin AS lk_asin, d.primary_isbn AS primary_isbn13
+  FROM asins a JOIN book_docs d ON a.doc_id = d.doc_id
+  WHERE a.doc_id IN (SELECT doc_id FROM links) AND a.asin IS NOT NULL AND d.primary_isbn IS NOT NULL AND d.primary_isbn <> ''
+),
+isbn_pairs AS (
+  SELECT DISTINCT primary_isbn13, isbn13 FROM pricing WHERE primary_isbn13 IS NOT NULL AND primary_isbn13 <> '' AND active = 1
+),
+title_pairs AS (
+  SELECT DISTINCT title AS lk_title, primary_isbn13 FROM pricing WHERE title IS NOT NULL AND primary_isbn13 IS NOT NULL AND primary_isbn13 <> ''
+),
+base AS (
+  SELECT * EXCLUDE (isbns), CASE WHEN isbns IS NULL THEN [NULL] ELSE string_split(replace(replace(isbns, '=', ''), '"', ''), ',') END AS isbn_list,
+         string_split(asins, ',')[1] AS asin_token
+  FROM campaign_reports
+),
+cands AS (
+  SELECT * EXCLUDE (isbn_list), unnest(isbn_list) AS isbn_token, generate_subscripts(isbn_list, 1) AS isbn_pos FROM base
+),
+t1 AS (SELECT c.*, p.primary_isbn13 FROM cands c LEFT JOIN isbn_pairs p ON c.isbn_token = p.isbn13),
+k1 AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY report_file, row_no, isbn_pos) AS rn FROM t1
+  ) WHERE rn = 1
+),
+t2 AS (
+  SELECT * FROM k1 WHERE primary_isbn13 IS NOT NULL
+  UNION ALL
+  SELECT k.* EXCLUDE (primary_isbn13), f.primary_isbn13 FROM k1 k LEFT JOIN feed_pairs f ON k.asin_token = f.lk_asin
+  WHERE k.primary_isbn13 IS NULL
+),
+k2 AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY report_file, row_no, isbn_pos) AS rn FROM t2
+  ) WHERE rn = 1
+),
+t3 AS (
+  SELECT * FROM k2 WHERE primary_isbn13 IS NOT NULL
+  UNION ALL
+  SELECT k.* EXCLUDE (primary_isbn13), p.primary_isbn13 FROM k2 k LEFT JOIN title_pairs p ON k.title = p.lk_title
+  WHERE k.primary_isbn13 IS NULL
+)
+SELECT DISTINCT {typed} FROM t3
+"""
+
+
+CAMPAIGN_RESULTS_SQL = _campaign_results_sql()

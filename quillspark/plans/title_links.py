@@ -140,3 +140,84 @@ def title_links_incremental(spark: SparkSession, data_dir: str, lookback_days: i
     refreshed = refresh_title_links(current, since, docs, news, pricing, catalog, kep)
     refreshed.write.mode("overwrite").parquet(f"{path}/v1")
     return spark.read.parquet(f"{path}/v1")
+
+
+def _title_links_sql() -> str:
+    return f"""
+WITH {feed_ctes()}
+SELECT DISTINCT {', '.join(('a.' if c in ('asin', 'asin_active') else 'l.' if c in ('retailer', 'product_uri') else 'f.') + c for c in FEED_COLUMNS)}
+FROM fields f JOIN asins a ON a.doc_id = f.doc_id JOIN (SELECT DISTINCT * FROM links) l ON l.doc_id = f.doc_id
+"""
+
+
+def feed_ctes() -> str:
+    """DuckDB common table expressions of the feed: asins, links and fields per document."""
+    from quillspark.plans.books import _BOOK_LINKS_SQL, _NEWSLETTER_LINKS_SQL
+
+    def as_int(c: str) -> str:
+        d = f"TRY_CAST({c} AS DECIMAL(38,9))"
+        return f"CASE WHEN regexp_full_match({c}, '-?[0-9]+(\\.[0-9]*)?') AND {d} = floor({d}) THEN TRY_CAST({d} AS BIGINT) END"
+
+    return f"""
+{_BOOK_LINKS_SQL}, {_NEWSLETTER_LINKS_SQL},
+xw AS (SELECT DISTINCT isbn13, primary_isbn13 FROM pricing WHERE isbn13 IS NOT NULL AND primary_isbn13 IS NOT NULL),
+wa AS (
+  SELECT DISTINCT x.primary_isbn13, c.asin
+  FROM (SELECT DISTINCT asin, reference_id FROM catalog_asins WHERE activate = 1) c JOIN xw x ON c.reference_id = x.isbn13
+),
+active AS (
+  SELECT DISTINCT d.doc_id, CASE WHEN wa.primary_isbn13 IS NOT NULL THEN wa.asin ELSE d.asin END AS asin, 1 AS asin_active
+  FROM book_docs d LEFT JOIN wa ON wa.primary_isbn13 = d.primary_isbn WHERE d.partner_title IS NULL
+),
+inactive AS (
+  SELECT d.doc_id, k.asin, 0 AS asin_active
+  FROM kep_titles k JOIN xw x ON k.isbn = x.isbn13 JOIN book_docs d ON d.primary_isbn = x.primary_isbn13 AND d.partner_title IS NULL
+  WHERE k.isbn IS NOT NULL AND k.asin IS NOT NULL
+),
+partner_asins AS (SELECT doc_id, asin, 1 AS asin_active FROM book_docs WHERE partner_title IS NOT NULL),
+asins AS (SELECT * FROM active UNION ALL SELECT * FROM inactive UNION ALL SELECT * FROM partner_asins),
+own AS (SELECT b.* FROM book_links b JOIN book_docs d ON b.doc_id = d.doc_id WHERE d.partner_title IS NULL),
+filled AS (
+  SELECT o.doc_id, CASE WHEN n.primary_isbn13 IS NOT NULL THEN n.retailer ELSE '' END AS retailer,
+         CASE WHEN n.primary_isbn13 IS NOT NULL THEN n.product_uri ELSE '' END AS product_uri
+  FROM own o LEFT JOIN news_links n ON n.primary_isbn13 = o.primary_isbn13 WHERE o.product_uri = ''
+),
+backfill AS (
+  SELECT doc_id, retailer, product_uri FROM own WHERE product_uri IS NULL OR product_uri <> ''
+  UNION ALL SELECT * FROM filled
+),
+partners AS (
+  SELECT d.doc_id, d.primary_isbn FROM book_docs d
+  WHERE d.partner_title IS NOT NULL AND EXISTS (SELECT 1 FROM book_links b WHERE b.doc_id = d.doc_id)
+),
+nl AS (SELECT * FROM news_links WHERE product_uri IS NULL OR product_uri <> ''),
+partner_rows AS (
+  SELECT p.doc_id, CASE WHEN n.primary_isbn13 IS NOT NULL THEN coalesce(n.retailer, '') ELSE '' END AS retailer,
+         CASE WHEN n.primary_isbn13 IS NOT NULL THEN coalesce(n.product_uri, '') ELSE '' END AS product_uri
+  FROM partners p LEFT JOIN nl n ON n.primary_isbn13 = p.primary_isbn
+),
+links AS (
+  SELECT doc_id, coalesce(retailer, '') AS retailer, coalesce(product_uri, '') AS product_uri FROM backfill
+  UNION ALL SELECT * FROM partner_rows
+),
+fields AS (
+  SELECT doc_id, title, primary_isbn AS primary_isbn13, {as_int('apple_ean')} AS apple_ean, google_id, publisher, territories,
+    CASE WHEN marketingservices = 'Yes' THEN 'Y' ELSE 'N' END AS marketingservices,
+    CASE WHEN publicdomain = 'Yes' THEN 'Y' WHEN publicdomain = 'No' THEN 'N' END AS publicdomain,
+    {as_int('page_count')} AS page_count,
+    CASE WHEN bundle = 'Yes' THEN 'Y' ELSE 'N' END AS bundle, print,
+    CASE WHEN partner_title IS NOT NULL THEN 'Y' ELSE 'N' END AS partner_title,
+    bisac_status, pub_date, onsaledate AS live_date, price AS us_list_price, series_name, {as_int('volume')} AS volume,
+    CASE WHEN award_winner = 'true' THEN 'Y' WHEN award_winner = 'false' THEN 'N' ELSE award_winner END AS award_winner,
+    CASE WHEN len(legacy_slugs) > 0 THEN legacy_slugs[1]
+         ELSE coalesce(regexp_replace(regexp_replace(strip_accents(lower(title)), '[^a-z0-9]+', '-', 'g'), '^-+|-+$', '', 'g'), '') END AS legacy_slugs,
+    image, regexp_replace(description, '<[^>\\n]*>', '', 'g') AS description,
+    CASE WHEN libraryprice = 'Yes' THEN 'Y' WHEN libraryprice = 'No' THEN 'N' ELSE libraryprice END AS libraryprice,
+    reviewquote
+  FROM book_docs
+)
+"""
+
+
+TITLE_LINKS_SQL = _title_links_sql()
+TITLE_LINKS_INCREMENTAL_SQL = TITLE_LINKS_SQL
