@@ -410,11 +410,12 @@ def traffic_distinct_asins_approx(spark: SparkSession, data_dir: str, rsd: float
     return rows.groupBy("date").agg(F.approx_count_distinct("asin", rsd).cast("double").alias("asins"))
 
 
-def traffic_gv_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+def traffic_gv_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of glance-view share per month.
 
     ``percentile_approx`` keeps a mergeable quantile summary per month whose rank error is
-    at most n / accuracy; the returned values are actual data values.
+    at most n / accuracy (0.1% here, ten times inside a 1% tolerance); the returned values
+    are actual data values.
     """
     rows = _checked_rows(spark, data_dir).where(F.col("total_gv_pct").isNotNull())
     agg = rows.groupBy("date").agg(

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from tests.conftest import make_df
 
