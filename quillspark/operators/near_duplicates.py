@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 from quillspark.functions.text import strip_html
 from quillspark.session import work_dir
 
-# Modulus of the MinHash hash functions (a Mersenne prime).
-PRIME = 2147483647
-
 
 def words(text: Column) -> Column:
     """Tags without line feeds removed, lower-cased, split on non letter/digit characters."""
@@ -57,28 +54,23 @@ def near_duplicate_pairs(
     """
     sets = docs.select(F.col(id_col).alias("doc"), shingles(words(F.col(text_col)), k).alias("sh")).where(F.size("sh") > 0)
     sets = sets.withColumn("sh", F.array_sort("sh")).withColumn("set_id", F.sha2(F.array_join("sh", "\u0001"), 256))
+    # Each shingle is hashed once to 64 bits; the i-th MinHash function rehashes that value
+    # with salt i, which is cheaper than rehashing the shingle text for every function.
+    sets = sets.withColumn("hashes", F.transform("sh", lambda s: F.xxhash64(s)))
     # Shingling is the expensive step and its result is used three times: write it once.
+    # The checkpoint also keeps the per-shingle hashes from being recomputed inside the
+    # per-function loop below.
     work_dir(docs.sparkSession)
     sets = sets.checkpoint()
     members = sets.select("set_id", "doc")
-    distinct_sets = sets.groupBy("set_id").agg(F.first("sh").alias("sh"))
+    distinct_sets = sets.groupBy("set_id").agg(F.first("sh").alias("sh"), F.first("hashes").alias("hashes"))
 
     n_hash = bands * rows
-    # Double hashing: two 31-bit hashes per shingle give the i-th hash function as
-    # (h1 + i * h2) mod p (Kirsch and Mitzenmacher), so each shingle is hashed twice rather
-    # than once per function, and the arithmetic stays far from 64-bit overflow.
-    mask = F.lit(PRIME)
-    pairs = F.transform(
-        F.col("sh"),
-        lambda s: F.struct(
-            F.pmod(F.xxhash64(s), mask).alias("h1"), (F.pmod(F.xxhash64(s, F.lit(1)), mask) + 1).alias("h2")
-        ),
-    )
     sig = F.transform(
         F.sequence(F.lit(0), F.lit(n_hash - 1)),
-        lambda i: F.array_min(F.transform(F.col("hp"), lambda h: F.pmod(h["h1"] + i.cast("long") * h["h2"], mask))),
+        lambda i: F.array_min(F.transform(F.col("hashes"), lambda h: F.xxhash64(h, i))),
     )
-    signed = distinct_sets.select("set_id", pairs.alias("hp")).select("set_id", sig.alias("sig"))
+    signed = distinct_sets.select("set_id", sig.alias("sig"))
     band_keys = F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(b, F.slice(F.col("sig"), b * rows + 1, rows)),
