@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillspark.functions.text import NULL_TOKENS, strip_html
-from quillspark.tables import read_table
+from quillspark.tables import read_table, small_input_parallelism, spread
 
 TOP_K = 3
 MIN_WORD_LENGTH = 3
@@ -84,7 +84,8 @@ def suggest(targets: DataFrame, pair_counts: DataFrame, priors: DataFrame, k: in
 def subject_code_suggest(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Suggest up to ``k`` subject code prefixes for every document without subject codes,
     learned from the documents that have them."""
-    docs = read_table(spark, data_dir, "book_docs")
+    scan = read_table(spark, data_dir, "book_docs")
+    docs = spread(scan, small_input_parallelism(scan))
     labels = document_prefixes(docs)
     labeled = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
     targets = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_anti")
