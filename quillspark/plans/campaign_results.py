@@ -206,3 +206,13 @@ SELECT DISTINCT {typed} FROM t3
 
 
 CAMPAIGN_RESULTS_SQL = _campaign_results_sql()
+
+
+CAMPAIGN_RESULTS_TABLE = "ingests_campaign_report"
+
+
+def publish_campaign_results(spark: SparkSession, data_dir: str, table: str = CAMPAIGN_RESULTS_TABLE) -> None:
+    """Recreate the campaign results table with its declared types, key columns first."""
+    from quillspark.sinks.tables import replace_table
+
+    replace_table(spark, campaign_results(spark, data_dir), table, LEAD_COLUMNS)

@@ -63,3 +63,20 @@ SELECT sender, uid, received, subject, path FROM (
   SELECT *, row_number() OVER (PARTITION BY sender ORDER BY received DESC, uid DESC) AS rn FROM deliveries
 ) WHERE rn = 1
 """
+
+
+def fetch_campaign_report(
+    spark: SparkSession, data_dir: str, state_dir: str, as_of: str | dt.date | None = None, sender: str = REPORT_SENDER
+) -> DataFrame:
+    """Pick the delivery carrying yesterday's campaign report and mark it as read.
+
+    Deliveries marked as read by earlier runs (kept under ``state_dir``) are not picked
+    again. Returns the picked delivery, or no row.
+    """
+    from quillspark.streaming.deliveries import mark_read, read_marks
+
+    picked = pick_delivery(read_table(spark, data_dir, "deliveries"), as_of, sender, read_marks(spark, state_dir))
+    rows = picked.collect()
+    if rows:
+        mark_read(spark.createDataFrame(rows, picked.schema), state_dir, int(dt.datetime.now().timestamp() * 1000))
+    return spark.createDataFrame(rows, picked.schema)

@@ -97,3 +97,21 @@ def test_title_links_incremental_equals_full(spark, sf001):
     full = sorted(map(tuple, title_links(spark, sf001).collect()), key=str)
     inc = sorted(map(tuple, title_links_incremental(spark, sf001).collect()), key=str)
     assert full == inc
+
+
+def test_fetch_campaign_report_marks_read(spark, sf001, tmp_path):
+    from quillspark.plans.deliveries import fetch_campaign_report
+
+    first = fetch_campaign_report(spark, sf001, str(tmp_path), as_of="2026-02-04").collect()
+    assert [r.uid for r in first] == [43916394496]
+    assert fetch_campaign_report(spark, sf001, str(tmp_path), as_of="2026-02-04").collect() == []
+    assert fetch_campaign_report(spark, sf001, str(tmp_path), as_of="2026-02-10").collect() == []
+
+
+def test_publish_campaign_results(spark, sf001):
+    from quillspark.plans.campaign_results import campaign_results, publish_campaign_results
+
+    publish_campaign_results(spark, sf001, "campaign_probe")
+    table = spark.table("campaign_probe")
+    assert table.columns[:3] == ["isbn13", "featured_date", "deal_price_us"]
+    assert table.count() == campaign_results(spark, sf001).count()
