@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 
@@ -36,9 +37,12 @@ def test_connected_components_built_graph(spark):
     assert got == _components(edges)
 
 
-def test_work_identity_clusters(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_work_identity_clusters(spark, folder):
     from quillspark.plans.crosswalk import work_identity_clusters
 
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+
     def ok(v):
         return v is not None and v != ""
 
@@ -116,9 +120,12 @@ def test_chain_resolution_built_rows(spark, schemas, tmp_tables):
     assert got == want
 
 
-def test_chain_resolution_on_tables(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_chain_resolution_on_tables(spark, folder):
     from quillspark.plans.crosswalk import crosswalk_chain_resolution
 
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+
     pricing = spark.read.parquet(os.path.join(sf001, "pricing.parquet")).where(F.col("isbn13").isNotNull()).collect()
     links = defaultdict(set)
     for r in pricing:
