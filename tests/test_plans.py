@@ -30,8 +30,10 @@ def _jobs():
         for attr, fn in vars(mod).items():
             if attr.startswith("_") or attr in SKIP or not inspect.isfunction(fn) or fn.__module__ != name:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"] and not attr.startswith("publish"):
+            sig = inspect.signature(fn).parameters
+            params = list(sig)
+            rest_default = all(p.default is not inspect.Parameter.empty for p in list(sig.values())[2:])
+            if params[:2] == ["spark", "data_dir"] and rest_default and not attr.startswith("publish"):
                 out.append(pytest.param(fn, id=attr))
     return out
 
