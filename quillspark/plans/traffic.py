@@ -71,10 +71,19 @@ def traffic_monthly(
 
     Only files whose own stated period starts on their month are accepted; the others are
     listed by ``traffic_rejected_files``. ASIN and title '' become null. Publish the result
-    with ``quillspark.sinks.tables.append_new_partitions`` so that a rerun adds nothing.
+    with ``publish_traffic_monthly`` so that a rerun adds nothing.
     """
-    wanted = traffic_months_to_fetch(spark, data_dir, start, as_of)
-    lines = _lines(spark, data_dir)
+    loaded = read_table(spark, data_dir, "loaded_months")
+    return monthly_from_records(spark, _lines(spark, data_dir), loaded, start, as_of)
+
+
+def monthly_from_records(
+    spark: SparkSession, lines: DataFrame, loaded: DataFrame, start: str = DEFAULT_START, as_of: str | dt.date | None = None
+) -> DataFrame:
+    """The monthly backfill from any report record table ``(path, landed_at, line_no, record)``,
+    such as one read from landed CSV files with ``sources.reports.landed_report_records``,
+    and the loaded months ``(date)``."""
+    wanted = missing_months(spark, loaded, start, as_of)
     first = first_landings(lines)
     files = report_files(first).where(F.col("period_ok"))
     files = files.join(wanted.withColumnRenamed("date", "file_month"), "file_month", "left_semi")

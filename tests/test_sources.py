@@ -70,3 +70,22 @@ def test_replace_table_key_columns_first(spark):
     replace_table(spark, df, "replace_probe", ["isbn13", "v"])
     assert spark.table("replace_probe").columns == ["isbn13", "v", "x"]
     assert dict(spark.table("replace_probe").dtypes)["v"] == "double"
+
+
+def test_monthly_backfill_from_landed_files(spark, sf001, tmp_path):
+    import datetime as dt
+
+    from quillspark.plans.traffic import monthly_from_records
+    from quillspark.sources.reports import landed_report_records
+
+    lines = spark.read.parquet(os.path.join(sf001, "traffic_lines.parquet"))
+    first = lines.groupBy("path").agg(F.min("landed_at").alias("landed_at")).orderBy("path").limit(8)
+    chosen = lines.join(first, ["path", "landed_at"])
+    for path in [r.path for r in first.collect()]:
+        records = [r.record for r in chosen.where(F.col("path") == path).orderBy("line_no").collect()]
+        (tmp_path / os.path.basename(path)).write_text("\n".join(records) + "\n", encoding="utf-8")
+    loaded = spark.createDataFrame([(dt.date(2018, 2, 1),)], "date date")
+    from_files = monthly_from_records(spark, landed_report_records(spark, str(tmp_path / "*.csv")), loaded, as_of="2027-01-01")
+    from_table = monthly_from_records(spark, chosen, loaded, as_of="2027-01-01")
+    assert sorted(map(str, from_files.collect())) == sorted(map(str, from_table.collect()))
+    assert from_table.count() > 0
