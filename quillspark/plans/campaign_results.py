@@ -135,7 +135,7 @@ def campaign_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_results_from(read_table(spark, data_dir, "campaign_reports"), read_table(spark, data_dir, "pricing"), _feed(spark, data_dir))
 
 
-def _campaign_results_sql() -> str:
+def _campaign_tiers_sql(final: str) -> str:
     from quillspark.plans import sqlparts as q
     from quillspark.plans.campaigns import COUNTRIES
     from quillspark.plans.title_links import feed_ctes
@@ -178,7 +178,10 @@ base AS (
 cands AS (
   SELECT * EXCLUDE (isbn_list), unnest(isbn_list) AS isbn_token, generate_subscripts(isbn_list, 1) AS isbn_pos FROM base
 ),
-t1 AS (SELECT c.*, p.primary_isbn13 FROM cands c LEFT JOIN isbn_pairs p ON c.isbn_token = p.isbn13),
+t1 AS (
+  SELECT c.*, p.primary_isbn13, CASE WHEN p.primary_isbn13 IS NOT NULL THEN 'isbn' END AS tier
+  FROM cands c LEFT JOIN isbn_pairs p ON c.isbn_token = p.isbn13
+),
 k1 AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY report_file, row_no, isbn_pos) AS rn FROM t1
@@ -187,7 +190,8 @@ k1 AS (
 t2 AS (
   SELECT * FROM k1 WHERE primary_isbn13 IS NOT NULL
   UNION ALL
-  SELECT k.* EXCLUDE (primary_isbn13), f.primary_isbn13 FROM k1 k LEFT JOIN feed_pairs f ON k.asin_token = f.lk_asin
+  SELECT k.* EXCLUDE (primary_isbn13, tier), f.primary_isbn13, CASE WHEN f.primary_isbn13 IS NOT NULL THEN 'asin' END AS tier
+  FROM k1 k LEFT JOIN feed_pairs f ON k.asin_token = f.lk_asin
   WHERE k.primary_isbn13 IS NULL
 ),
 k2 AS (
@@ -198,14 +202,29 @@ k2 AS (
 t3 AS (
   SELECT * FROM k2 WHERE primary_isbn13 IS NOT NULL
   UNION ALL
-  SELECT k.* EXCLUDE (primary_isbn13), p.primary_isbn13 FROM k2 k LEFT JOIN title_pairs p ON k.title = p.lk_title
+  SELECT k.* EXCLUDE (primary_isbn13, tier), p.primary_isbn13, CASE WHEN p.primary_isbn13 IS NOT NULL THEN 'title' END AS tier
+  FROM k2 k LEFT JOIN title_pairs p ON k.title = p.lk_title
   WHERE k.primary_isbn13 IS NULL
 )
-SELECT DISTINCT {typed} FROM t3
+{final.format(typed=typed)}
 """
 
 
+
+
+def _campaign_results_sql() -> str:
+    return _campaign_tiers_sql("SELECT DISTINCT {typed} FROM t3")
+
+
+def _campaign_tier_counts_sql() -> str:
+    return _campaign_tiers_sql(
+        "SELECT coalesce(tier, 'unresolved') AS tier, count(*) AS rows, count(DISTINCT campaign_id) AS campaigns "
+        "FROM (SELECT DISTINCT campaign_id, title, author, featured_date, deal_cost, primary_isbn13, tier FROM t3) GROUP BY 1"
+    )
+
+
 CAMPAIGN_RESULTS_SQL = _campaign_results_sql()
+CAMPAIGN_TIER_COUNTS_SQL = _campaign_tier_counts_sql()
 
 
 CAMPAIGN_RESULTS_TABLE = "ingests_campaign_report"
