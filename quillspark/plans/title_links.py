@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quillspark.plans.books import backfilled_links, feed_fields, partner_links
 from quillspark.plans.crosswalk import active_asin_rows, crosswalk_pairs, inactive_asin_rows
 from quillspark.session import fresh_dir
-from quillspark.tables import read_table
+from quillspark.tables import read_table, small_input_parallelism, spread
 
 FEED_COLUMNS = [
     "title", "primary_isbn13", "asin", "apple_ean", "google_id", "publisher", "territories", "marketingservices",
@@ -28,9 +28,13 @@ FEED_COLUMNS = [
 
 
 def build_title_links(
-    docs: DataFrame, news: DataFrame, pricing: DataFrame, catalog: DataFrame, kep: DataFrame
+    docs: DataFrame, news: DataFrame, pricing: DataFrame, catalog: DataFrame, kep: DataFrame, tasks: int | None = None
 ) -> DataFrame:
-    """The feed from the five inputs (see the module docstring)."""
+    """The feed from the five inputs (see the module docstring).
+
+    ``tasks`` spreads the per-document field cleaning (HTML, slugs) of a small document
+    input over that many tasks (see ``tables.small_input_parallelism``).
+    """
     partner_asins = docs.where(F.col("partner_title").isNotNull()).select(
         "doc_id", F.col("primary_isbn").alias("primary_isbn13"), "asin", F.lit(1).alias("asin_active")
     )
@@ -41,7 +45,7 @@ def build_title_links(
         .select("doc_id", "asin", "asin_active")
     )
     links = backfilled_links(docs, news).unionByName(partner_links(docs, news)).select("doc_id", "retailer", "product_uri")
-    fields = feed_fields(docs).drop("asin").withColumnRenamed("slug", "legacy_slugs")
+    fields = feed_fields(spread(docs, tasks)).drop("asin").withColumnRenamed("slug", "legacy_slugs")
     feed = fields.join(asins, "doc_id").join(links, "doc_id")
     return feed.select(*FEED_COLUMNS).distinct()
 
@@ -75,7 +79,8 @@ def title_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Publish it to both targets with ``quillspark.sinks.tables.dual_publish``.
     """
-    return build_title_links(*_inputs(spark, data_dir))
+    inputs = _inputs(spark, data_dir)
+    return build_title_links(*inputs, tasks=small_input_parallelism(inputs[0]))
 
 
 # --- incremental upsert -------------------------------------------------------------------
@@ -99,7 +104,14 @@ def changed_works(
 
 
 def refresh_title_links(
-    current: DataFrame, since, docs: DataFrame, news: DataFrame, pricing: DataFrame, catalog: DataFrame, kep: DataFrame
+    current: DataFrame,
+    since,
+    docs: DataFrame,
+    news: DataFrame,
+    pricing: DataFrame,
+    catalog: DataFrame,
+    kep: DataFrame,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The feed after replacing the rows of every work changed since ``since``.
 
@@ -108,7 +120,7 @@ def refresh_title_links(
     """
     works = changed_works(since, docs, news, pricing, catalog)
     touched_docs = docs.join(works, docs.primary_isbn.eqNullSafe(works.work), "left_semi")
-    fresh = build_title_links(touched_docs, news, pricing, catalog, kep)
+    fresh = build_title_links(touched_docs, news, pricing, catalog, kep, tasks)
     kept = current.join(works, current.primary_isbn13.eqNullSafe(works.work), "left_anti")
     return kept.unionByName(fresh)
 
@@ -122,9 +134,10 @@ def title_links_incremental(spark: SparkSession, data_dir: str, lookback_days: i
     full rebuild from today's exports.
     """
     docs, news, pricing, catalog, kep = _inputs(spark, data_dir)
+    tasks = small_input_parallelism(docs)
     since = docs.agg(F.max("updated_at")).first()[0]
     if since is None:
-        return build_title_links(docs, news, pricing, catalog, kep)
+        return build_title_links(docs, news, pricing, catalog, kep, tasks)
     since = since - dt.timedelta(days=lookback_days)
     t = F.lit(since).cast("timestamp_ntz")
     before = build_title_links(
@@ -133,11 +146,12 @@ def title_links_incremental(spark: SparkSession, data_dir: str, lookback_days: i
         pricing.where(F.col("updated_at") <= t),
         catalog.where(F.col("updated_at") <= t),
         kep,
+        tasks,
     )
     path = fresh_dir(spark, "title-links")
     before.write.mode("overwrite").parquet(f"{path}/v0")
     current = spark.read.parquet(f"{path}/v0")
-    refreshed = refresh_title_links(current, since, docs, news, pricing, catalog, kep)
+    refreshed = refresh_title_links(current, since, docs, news, pricing, catalog, kep, tasks)
     refreshed.write.mode("overwrite").parquet(f"{path}/v1")
     return spark.read.parquet(f"{path}/v1")
 
