@@ -114,7 +114,7 @@ FROM traffic_rows WHERE period_ok AND date IN (SELECT date FROM wanted)
 def report_records_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed record split into its CSV cells, all landings kept."""
     lines = _lines(spark, data_dir)
-    return lines.select(
+    return spread(lines, small_input_parallelism(lines)).select(
         "path", "landed_at", "line_no", csv_cells(F.col("record")).alias("cells")
     ).withColumn("n_cells", F.size("cells"))
 
