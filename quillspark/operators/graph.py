@@ -50,11 +50,15 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         .distinct()
         .checkpoint()
     )
+    size = cur.count()
     while True:
         nxt = _small_star(_large_star(cur)).checkpoint()
-        changed = nxt.join(cur, ["hi", "lo"], "left_anti").limit(1).count() + cur.join(nxt, ["hi", "lo"], "left_anti").limit(1).count()
-        cur = nxt
-        if changed == 0:
+        # Both edge sets are distinct, so they are equal when they have the same size and
+        # the new one has no edge outside the old one.
+        nxt_size = nxt.count()
+        same = nxt_size == size and nxt.join(cur, ["hi", "lo"], "left_anti").limit(1).count() == 0
+        cur, size = nxt, nxt_size
+        if same:
             break
     labels = cur.groupBy("hi").agg(F.min("lo").alias("component"))
     return nodes.join(labels, nodes.node == labels.hi, "left").select(
