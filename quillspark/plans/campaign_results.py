@@ -230,8 +230,13 @@ CAMPAIGN_TIER_COUNTS_SQL = _campaign_tier_counts_sql()
 CAMPAIGN_RESULTS_TABLE = "ingests_campaign_report"
 
 
-def publish_campaign_results(spark: SparkSession, data_dir: str, table: str = CAMPAIGN_RESULTS_TABLE) -> None:
-    """Recreate the campaign results table with its declared types, key columns first."""
-    from quillspark.sinks.tables import replace_table
+def publish_campaign_results(spark: SparkSession, data_dir: str, table: str = CAMPAIGN_RESULTS_TABLE) -> dict:
+    """Recreate the campaign results table with its declared types, key columns first.
 
-    replace_table(spark, campaign_results(spark, data_dir), table, LEAD_COLUMNS)
+    Returns the load check observed during the write: rows, and rows left without a work ISBN.
+    """
+    from quillspark.sinks.tables import observe_counts, replace_table
+
+    rows, observation = observe_counts(campaign_results(spark, data_dir), "isbn13")
+    replace_table(spark, rows, table, LEAD_COLUMNS)
+    return observation.get

@@ -111,7 +111,8 @@ def test_fetch_campaign_report_marks_read(spark, sf001, tmp_path):
 def test_publish_campaign_results(spark, sf001):
     from quillspark.plans.campaign_results import campaign_results, publish_campaign_results
 
-    publish_campaign_results(spark, sf001, "campaign_probe")
+    counts = publish_campaign_results(spark, sf001, "campaign_probe")
     table = spark.table("campaign_probe")
     assert table.columns[:3] == ["isbn13", "featured_date", "deal_price_us"]
-    assert table.count() == campaign_results(spark, sf001).count()
+    assert counts["rows"] == table.count() == campaign_results(spark, sf001).count()
+    assert counts["null_keys"] == table.where("isbn13 IS NULL").count()
