@@ -124,7 +124,9 @@ def landed_report_records(spark: SparkSession, path_glob: str) -> DataFrame:
     one text value and split into records on line feeds outside quotes; the file's
     modification time stands for its landing time.
     """
-    record = r'((?:"(?:[^"]|"")*"|[^"\r\n])*)(?:\r?\n|$)'
+    # A record is a run of quoted sections (line feeds allowed inside) and other characters
+    # up to a line feed; possessive quantifiers keep long quoted cells from deep backtracking.
+    record = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++)*+)(?:\r?\n|$)'
     files = spark.read.text(path_glob, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
