@@ -2,7 +2,8 @@
 
 A multinomial naive Bayes model with add-one smoothing is learned from documents that do
 have codes: features are the distinct words of the title and description (tags removed,
-lower-cased, three letters or more) plus the publisher and series name; classes are the
+lower-cased, three letters or more) plus the publisher, the series name and the work ISBN
+(another document of the same work usually carries the same subjects); classes are the
 three-letter code prefixes of the document.
 
 For a document d and prefix p the log score is
@@ -34,6 +35,7 @@ def document_features(docs: DataFrame) -> DataFrame:
     extra = F.array(
         F.concat(F.lit("publisher:"), F.lower(F.col("publisher"))),
         F.concat(F.lit("series:"), F.lower(F.col("series_name"))),
+        F.concat(F.lit("work:"), F.col("primary_isbn")),
     )
     feats = F.array_distinct(F.filter(F.concat(words, extra), lambda w: w.isNotNull()))
     return docs.select("doc_id", F.explode(feats).alias("feature"))
