@@ -235,3 +235,23 @@ fields AS (
 
 TITLE_LINKS_SQL = _title_links_sql()
 TITLE_LINKS_INCREMENTAL_SQL = TITLE_LINKS_SQL
+
+
+def title_links_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Composition of the title links feed per retailer ('' for rows without a link): feed
+    rows, works, and distinct active and retired ASINs, to watch what a publish will load."""
+    feed = title_links(spark, data_dir)
+    return feed.groupBy("retailer").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("primary_isbn13").alias("works"),
+        F.countDistinct(F.when(F.col("asin_active") == 1, F.col("asin"))).alias("active_asins"),
+        F.countDistinct(F.when(F.col("asin_active") == 0, F.col("asin"))).alias("retired_asins"),
+    )
+
+
+TITLE_LINKS_SUMMARY_SQL = f"""
+SELECT retailer, count(*) AS rows, count(DISTINCT primary_isbn13) AS works,
+       count(DISTINCT CASE WHEN asin_active = 1 THEN asin END) AS active_asins,
+       count(DISTINCT CASE WHEN asin_active = 0 THEN asin END) AS retired_asins
+FROM ({TITLE_LINKS_SQL}) GROUP BY retailer
+"""
