@@ -232,3 +232,25 @@ def work_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         F.substring("component", 2, 1 << 30).alias("cluster"),
         "size",
     )
+
+
+CROSSWALK_CHAIN_RESOLUTION_SQL = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT isbn13 AS src, primary_isbn13 AS dst FROM pricing
+  WHERE isbn13 IS NOT NULL AND primary_isbn13 IS NOT NULL AND primary_isbn13 <> '' AND isbn13 <> primary_isbn13
+),
+deg AS (SELECT src, count(*) AS n_out, min(dst) AS nxt FROM links GROUP BY src),
+walk(start, cur, steps, seen, cycle) AS (
+  SELECT isbn13, isbn13, 0, [isbn13], false FROM (SELECT DISTINCT isbn13 FROM pricing WHERE isbn13 IS NOT NULL)
+  UNION ALL
+  SELECT w.start, d.nxt, w.steps + 1, list_append(w.seen, d.nxt), list_contains(w.seen, d.nxt)
+  FROM walk w JOIN deg d ON d.src = w.cur
+  WHERE NOT w.cycle AND d.n_out = 1
+),
+last AS (SELECT start, arg_max(cur, steps) AS cur, max(steps) AS steps, bool_or(cycle) AS cycle FROM walk GROUP BY start)
+SELECT l.start AS isbn13,
+       CASE WHEN NOT l.cycle AND d.src IS NULL THEN l.cur END AS resolved,
+       CASE WHEN l.cycle THEN 'cycle' WHEN d.src IS NULL THEN 'ok' ELSE 'ambiguous' END AS status,
+       CAST(l.steps AS INTEGER) AS steps
+FROM last l LEFT JOIN deg d ON d.src = l.cur
+"""
