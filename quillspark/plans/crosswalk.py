@@ -254,3 +254,17 @@ SELECT l.start AS isbn13,
        CAST(l.steps AS INTEGER) AS steps
 FROM last l LEFT JOIN deg d ON d.src = l.cur
 """
+
+# Reachability restatement: every node reaches every node of its component, so the cluster
+# is the smallest reachable node (ISBN nodes are prefixed '0', ASIN nodes '1').
+WORK_IDENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE e0 AS (
+  SELECT '0' || isbn13 AS a, '0' || primary_isbn13 AS b FROM pricing WHERE isbn13 <> '' AND primary_isbn13 <> ''
+  UNION SELECT '1' || asin, '0' || reference_id FROM catalog_asins WHERE asin <> '' AND reference_id <> ''
+  UNION SELECT '0' || primary_isbn, '1' || asin FROM book_docs WHERE primary_isbn <> '' AND asin <> ''
+),
+e AS (SELECT a, b FROM e0 UNION SELECT b, a FROM e0),
+reach(a, b) AS (SELECT a, a FROM e UNION SELECT r.a, e.b FROM reach r JOIN e ON r.b = e.a),
+comp AS (SELECT a AS node, min(b) AS c, count(DISTINCT b) AS size FROM reach GROUP BY a)
+SELECT CASE WHEN node[1] = '0' THEN 'isbn' ELSE 'asin' END AS kind, node[2:] AS id, c[2:] AS cluster, size FROM comp
+"""
