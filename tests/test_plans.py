@@ -67,3 +67,19 @@ def test_scans_are_pruned_and_filtered(spark, sf001):
     active = plan_of(crosswalk.active_asins(spark, sf001))
     assert "EqualTo(activate,1)" in active and "IsNull(partner_title)" in active
     assert "description" not in active and "retailer_site_links" not in active
+
+
+def test_spread_only_for_small_inputs(spark, tmp_path):
+    from quillspark.tables import small_input_parallelism, spread
+
+    cores = spark.sparkContext.defaultParallelism
+    many = str(tmp_path / "many")
+    spark.range(10_000).repartition(cores * 4).write.parquet(many)
+    big = spark.read.parquet(many)
+    assert small_input_parallelism(big) is None
+    assert "RoundRobinPartitioning" not in plan_of(spread(big, small_input_parallelism(big)))
+    one = str(tmp_path / "one")
+    spark.range(10).coalesce(1).write.parquet(one)
+    small = spark.read.parquet(one)
+    assert small_input_parallelism(small) == cores
+    assert "RoundRobinPartitioning" in plan_of(spread(small, small_input_parallelism(small)))
