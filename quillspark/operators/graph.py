@@ -102,15 +102,12 @@ def follow_single_links(starts: DataFrame, links: DataFrame) -> DataFrame:
             (F.col("steps") + F.when(F.col("status") == "cycle", 1).otherwise(0)).cast("int").alias("steps"),
         )
         finished.append(done)
-        active = (
-            step.where(F.col("status").isNull())
-            .select(
-                "start",
-                F.col("next").alias("cur"),
-                (F.col("steps") + 1).alias("steps"),
-                F.array_append(F.col("seen"), F.col("next")).alias("seen"),
-            )
-            .checkpoint()
+        # A filter of the checkpointed step, so its lineage is already one round deep.
+        active = step.where(F.col("status").isNull()).select(
+            "start",
+            F.col("next").alias("cur"),
+            (F.col("steps") + 1).alias("steps"),
+            F.array_append(F.col("seen"), F.col("next")).alias("seen"),
         )
     result = finished[0]
     for d in finished[1:]:
