@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from quillspark.tables import read_table
 
@@ -25,6 +26,8 @@ from quillspark.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_CHARS = 8192
 WINDOW_CHARS = 32
+#: Texts coded before their ids are passed on.
+ROWS_AT_ONCE = 128
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -89,43 +92,33 @@ class TreeCodec:
         return self.decode(tokens[:mid]) + self.decode(tokens[mid:])
 
 
-def codec_functions(spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN) -> tuple[Callable, Callable]:
-    """Column functions ``encode(text) -> array<int>`` and ``decode(ids) -> binary``.
+def encode_documents(docs: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
+    """``docs`` with ``ids`` (token ids of the text) and ``decoded`` (the bytes that the ids stand for).
 
-    A null text encodes as the empty text, a null id list decodes to no bytes. The rank file is
-    read once, on the driver, and sent to the executors (about 1 MB).
+    One row per input row, repeated rows included; null and empty texts have no ids. Columns with those
+    two names are replaced, all others are kept. The rank file is read once, on the driver, and sent to
+    the executors (about 1 MB).
     """
-    ranks = spark.sparkContext.broadcast(read_ranks(rank_file))
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
+    rows = docs.drop("ids", "decoded")
+    schema = StructType([*rows.schema.fields, StructField("ids", ArrayType(IntegerType())), StructField("decoded", BinaryType())])
 
-    @F.pandas_udf("array<int>")
-    def encode(parts: pd.Series) -> pd.Series:
-        codec = TreeCodec(ranks.value, pattern)
-        return parts.map(lambda text: codec.encode(text or ""))
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = TreeCodec(ranks.value)
+        for batch in batches:
+            for low in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(low, ROWS_AT_ONCE)
+                ids = [codec.encode(t.as_py() or "") for t in part.column(text)]
+                columns = [*part.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(map(codec.decode, ids), pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names, "ids", "decoded"])
 
-    @F.pandas_udf("binary")
-    def decode(parts: pd.Series) -> pd.Series:
-        codec = TreeCodec(ranks.value, pattern)
-        return parts.map(lambda ids: codec.decode(ids) if ids is not None else b"")
-
-    # Marked so that a plan which uses the ids several times still encodes once.
-    return encode.asNondeterministic(), decode
-
-
-def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
-    """``docs(doc_id, text)`` as ``doc_id``, ``ids`` (token ids) and ``decoded`` (their bytes).
-
-    One row per input row, repeated rows included; null and empty texts have no ids. Other
-    columns are ignored.
-    """
-    encode, decode = codec_functions(docs.sparkSession, rank_file)
-    return docs.select("doc_id", encode("text").alias("ids")).withColumn("decoded", decode("ids"))
+    return rows.mapInArrow(code, schema)
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: number of tokens and digests of the ids and of the decoded bytes."""
     rank_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    coded = encode_documents(read_table(spark, data_dir, "documents"), rank_file)
-    return digests(coded)
+    return digests(encode_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"), rank_file))
 
 
 def digests(coded: DataFrame) -> DataFrame:
