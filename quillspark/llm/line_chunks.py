@@ -54,15 +54,12 @@ def remove_repeated_chunks(docs: DataFrame, mean_lines: int = 3) -> DataFrame:
     )
     occurrences = chunks.groupBy("hash").agg(F.min(F.struct("doc", "place")).alias("first"), F.max(F.struct("doc", "place")).alias("last"))
     repeated = occurrences.where(F.col("first") != F.col("last")).select("hash", "first").checkpoint()
-    originals = (
-        chunks.join(repeated, "hash")
-        .where(F.struct("doc", "place") == F.col("first"))
-        .groupBy("hash", "first")
-        .agg(F.first("chunk").alias("original"))
-    )
+    held = chunks.join(repeated, "hash").withColumn("again", F.struct("doc", "place") != F.col("first")).drop("first").checkpoint()
+    originals = held.where("not again").groupBy("hash").agg(F.first("chunk").alias("original"))
     again = (
-        chunks.join(originals, "hash")
-        .where((F.struct("doc", "place") != F.col("first")) & (F.col("chunk") == F.col("original")))
+        held.where("again")
+        .join(originals, "hash")
+        .where(F.col("chunk") == F.col("original"))
         .groupBy("doc")
         .agg(F.collect_set("place").alias("places"))
         .select(F.col("doc.doc_id").alias("removed_id"), F.col("doc.version").alias("removed_version"), "places")
@@ -70,7 +67,6 @@ def remove_repeated_chunks(docs: DataFrame, mean_lines: int = 3) -> DataFrame:
     own = docs.select(F.struct(*others).alias("others") if others else F.lit(None).alias("others"), "doc_id", "text", F.xxhash64("text").alias("version"))
     matched = own.join(again, F.col("doc_id").eqNullSafe(F.col("removed_id")) & (F.col("version") == F.col("removed_version")), "left")
     split = matched.withColumn("chunks", F.when(F.col("places").isNotNull(), line_chunks(F.col("text"), mean_lines)))
-    marks = F.map_from_arrays("places", F.transform("places", lambda _: F.lit(True)))
     left = F.filter("chunks", lambda _, i: ~F.array_contains("places", i))
     count = lambda text: F.coalesce(F.length(text) - F.length(F.translate(text, "\n", "")) + 1, F.lit(0))
     result = split.withColumn("left", left).select(
