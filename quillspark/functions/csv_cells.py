@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: at the start or after a comma, either a quoted run (doubled quotes allowed,
-# commas and line feeds inside) or an unquoted run without commas. Possessive quantifiers
-# keep matching linear and free of deep backtracking on long quoted cells.
-CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# One field after a comma: either a quoted run (doubled quotes allowed, commas and line feeds
+# inside) or an unquoted run without commas. Possessive quantifiers keep matching linear and
+# free of deep backtracking on long quoted cells.
+CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def unquote(cell: Column) -> Column:
@@ -20,4 +20,5 @@ def unquote(cell: Column) -> Column:
 
 def csv_cells(record: Column) -> Column:
     """CSV record text -> array of its fields in order; an empty field is '', never null."""
-    return F.transform(F.regexp_extract_all(record, F.lit(CSV_FIELD), 1), unquote)
+    # With a comma before it, the first field is found like all others, even if it is empty.
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CSV_FIELD), 1), unquote)

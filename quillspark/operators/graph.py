@@ -86,7 +86,9 @@ def follow_single_links(starts: DataFrame, links: DataFrame) -> DataFrame:
         F.lit(0).alias("steps"),
         F.array(F.col("node")).alias("seen"),
     ).checkpoint()
-    finished = []
+    finished = [
+        starts.limit(0).select("node", F.col("node").alias("resolved"), F.lit("ok").alias("status"), F.lit(0).alias("steps"))
+    ]
     while active.limit(1).count() > 0:
         step = active.join(out_deg, "cur", "left")
         step = step.withColumn(

@@ -32,18 +32,12 @@ LEAD_COLUMNS = ["isbn13", "featured_date", "deal_price_us"]
 
 
 def ordered_candidates(reports: DataFrame) -> DataFrame:
-    """Candidates with an ordinal (file, row, ISBN position, ASIN position).
-
-    Only the first ASIN of each row is carried: the reduction after the ISBN tier keeps the
-    smallest ordinal of every group, which always has ASIN position 0, so the other ASINs
-    of the per-row product could never reach a later tier. This keeps the candidates at
-    one per ISBN token instead of ISBN tokens times ASIN tokens.
-    """
+    """Candidates, one per ISBN token, with an ordinal (file, row, ISBN position)."""
     null_token = F.array(F.lit(None).cast("string"))
     base = reports.withColumn("isbns", strip_formula_quotes(F.col("isbns")))
     c = base.select(
         "*", F.posexplode(F.coalesce(F.split("isbns", ","), null_token)).alias("isbn_pos", "isbn_token")
-    ).withColumn("asin_token", F.get(F.split("asins", ","), 0))
+    )
     return c.withColumn("ordinal", F.struct("report_file", "row_no", "isbn_pos")).drop(
         "report_file", "row_no", "isbn_pos"
     )
@@ -55,6 +49,13 @@ def keep_first(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.min_by(F.struct(*others), F.col("ordinal")).alias("r")).select(*keys, "r.*")
 
 
+def first_known_asin(cands: DataFrame, asin_pairs: DataFrame) -> DataFrame:
+    """``ordinal`` and the first ASIN of the candidate's list that the feed knows; no row if it knows none."""
+    tokens = cands.select("ordinal", F.posexplode(F.split("asins", ",")).alias("place", "asin_token"))
+    known = tokens.join(asin_pairs, tokens.asin_token == asin_pairs.lk_asin, "left_semi")
+    return known.groupBy("ordinal").agg(F.min_by("asin_token", "place").alias("asin_token"))
+
+
 def resolve(cands: DataFrame, isbn_pairs: DataFrame, asin_pairs: DataFrame, title_pairs: DataFrame) -> DataFrame:
     """Run the three tiers; returns candidates with ``primary_isbn13`` (null when unresolved)
     and ``tier``, the tier that resolved them (null when none did)."""
@@ -63,23 +64,24 @@ def resolve(cands: DataFrame, isbn_pairs: DataFrame, asin_pairs: DataFrame, titl
         "tier", F.when(F.col("primary_isbn13").isNotNull(), F.lit("isbn"))
     )
     tier1 = keep_first(tier1.select(*columns), TIER_KEYS).select(*columns)
+    asins = first_known_asin(tier1.where(F.col("primary_isbn13").isNull()), asin_pairs)
 
     def next_tier(df: DataFrame, pairs: DataFrame, left_key: str, right_key: str, name: str) -> DataFrame:
-        done = df.where(F.col("primary_isbn13").isNotNull())
+        done = df.where(F.col("primary_isbn13").isNotNull()).select(*columns)
         todo = df.where(F.col("primary_isbn13").isNull()).drop("primary_isbn13", "tier")
         matched = todo.join(pairs, todo[left_key] == pairs[right_key], "left").withColumn(
             "tier", F.when(F.col("primary_isbn13").isNotNull(), F.lit(name))
         )
         return done.unionByName(matched.select(*columns))
 
-    tier2 = keep_first(next_tier(tier1, asin_pairs, "asin_token", "lk_asin", "asin"), TIER_KEYS).select(*columns)
+    tier2 = keep_first(next_tier(tier1.join(asins, "ordinal", "left"), asin_pairs, "asin_token", "lk_asin", "asin"), TIER_KEYS).select(*columns)
     return next_tier(tier2, title_pairs, "title", "lk_title", "title")
 
 
 def _lookups(pricing: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     isbn_pairs = isbn_lookup(pricing)
     asin_pairs = (
-        feed.where(F.col("asin").isNotNull() & F.col("primary_isbn13").isNotNull() & (F.col("primary_isbn13") != ""))
+        feed.where((F.col("asin") != "") & F.col("primary_isbn13").isNotNull() & (F.col("primary_isbn13") != ""))
         .select(F.col("asin").alias("lk_asin"), "primary_isbn13")
         .distinct()
     )
@@ -94,7 +96,7 @@ def _lookups(pricing: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame,
 def campaign_results_from(reports: DataFrame, pricing: DataFrame, feed: DataFrame) -> DataFrame:
     """Typed campaign results with their resolved work ISBN, key columns first."""
     resolved = resolve(ordered_candidates(reports), *_lookups(pricing, feed))
-    raw = resolved.drop("isbns", "asins", "isbn_token", "asin_token", "ordinal", "tier").distinct()
+    raw = resolved.drop("isbns", "asins", "isbn_token", "ordinal", "tier").distinct()
     typed = raw.select(F.col("primary_isbn13").alias("isbn13"), *typed_columns()).distinct()
     rest = [c for c in typed.columns if c not in LEAD_COLUMNS]
     return typed.select(*LEAD_COLUMNS, *rest)
@@ -162,7 +164,7 @@ WITH {feed_ctes()},
 feed_pairs AS (
   SELECT DISTINCT a.asin AS lk_asin, d.primary_isbn AS primary_isbn13
   FROM asins a JOIN book_docs d ON a.doc_id = d.doc_id
-  WHERE a.doc_id IN (SELECT doc_id FROM links) AND a.asin IS NOT NULL AND d.primary_isbn IS NOT NULL AND d.primary_isbn <> ''
+  WHERE a.doc_id IN (SELECT doc_id FROM links) AND a.asin <> '' AND d.primary_isbn IS NOT NULL AND d.primary_isbn <> ''
 ),
 isbn_pairs AS (
   SELECT DISTINCT primary_isbn13, isbn13 FROM pricing WHERE primary_isbn13 IS NOT NULL AND primary_isbn13 <> '' AND active = 1
@@ -171,8 +173,7 @@ title_pairs AS (
   SELECT DISTINCT title AS lk_title, primary_isbn13 FROM pricing WHERE title IS NOT NULL AND primary_isbn13 IS NOT NULL AND primary_isbn13 <> ''
 ),
 base AS (
-  SELECT * EXCLUDE (isbns), CASE WHEN isbns IS NULL THEN [NULL] ELSE string_split(replace(replace(isbns, '=', ''), '"', ''), ',') END AS isbn_list,
-         string_split(asins, ',')[1] AS asin_token
+  SELECT * EXCLUDE (isbns), CASE WHEN isbns IS NULL THEN [NULL] ELSE string_split(replace(replace(isbns, '=', ''), '"', ''), ',') END AS isbn_list
   FROM campaign_reports
 ),
 cands AS (
@@ -187,11 +188,20 @@ k1 AS (
     SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY report_file, row_no, isbn_pos) AS rn FROM t1
   ) WHERE rn = 1
 ),
+asin_tokens AS (
+  SELECT report_file, row_no, isbn_pos, unnest(string_split(asins, ',')) AS token, generate_subscripts(string_split(asins, ','), 1) AS place
+  FROM k1 WHERE primary_isbn13 IS NULL
+),
+first_asins AS (
+  SELECT report_file, row_no, isbn_pos, arg_min(token, place) AS asin_token FROM asin_tokens
+  WHERE token IN (SELECT lk_asin FROM feed_pairs) GROUP BY ALL
+),
 t2 AS (
   SELECT * FROM k1 WHERE primary_isbn13 IS NOT NULL
   UNION ALL
   SELECT k.* EXCLUDE (primary_isbn13, tier), f.primary_isbn13, CASE WHEN f.primary_isbn13 IS NOT NULL THEN 'asin' END AS tier
-  FROM k1 k LEFT JOIN feed_pairs f ON k.asin_token = f.lk_asin
+  FROM k1 k LEFT JOIN first_asins a ON (k.report_file, k.row_no, k.isbn_pos) = (a.report_file, a.row_no, a.isbn_pos)
+  LEFT JOIN feed_pairs f ON a.asin_token = f.lk_asin
   WHERE k.primary_isbn13 IS NULL
 ),
 k2 AS (

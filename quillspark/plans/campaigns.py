@@ -147,9 +147,8 @@ def campaign_top_click_rate(spark: SparkSession, data_dir: str, k: int = 5) -> D
     rated = rows.select(
         trimmed_id(F.col("campaign_id")).alias("campaign_id"),
         "category",
-        (plain_integer(F.col("total_clicks_us")).cast("double") / plain_integer(F.col("estimated_subscribers_us")).cast("double")).alias("rate"),
-        plain_integer(F.col("estimated_subscribers_us")).alias("subs"),
-    ).where(F.col("campaign_id").isNotNull() & F.col("rate").isNotNull() & (F.col("subs") != 0))
+        F.try_divide(plain_integer(F.col("total_clicks_us")).cast("double"), plain_integer(F.col("estimated_subscribers_us")).cast("double")).alias("rate"),
+    ).where(F.col("campaign_id").isNotNull() & F.col("rate").isNotNull())
     best = rated.groupBy("campaign_id", "category").agg(F.max("rate").alias("rate"))
     w = Window.partitionBy("category").orderBy(F.col("rate").desc(), F.col("campaign_id").asc())
     return (

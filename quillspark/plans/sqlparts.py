@@ -10,7 +10,7 @@ from __future__ import annotations
 def csv_cells(x: str) -> str:
     """Fields of a CSV record, unquoted."""
     return (
-        f"""list_transform(regexp_extract_all({x}, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1), """
+        f"""list_transform(regexp_extract_all(',' || {x}, ',("(?:[^"]|"")*"|[^,]*)', 1), """
         """lambda c: CASE WHEN length(c) >= 2 AND starts_with(c, '"') AND ends_with(c, '"') """
         """THEN replace(c[2:-2], '""', '"') ELSE c END)"""
     )

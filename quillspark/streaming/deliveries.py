@@ -43,13 +43,7 @@ def read_marks(spark: SparkSession, state_dir: str) -> DataFrame:
 def process_deliveries(spark: SparkSession, landing_dir: str, state_dir: str, pattern: str = "deliveries*.parquet") -> DataFrame:
     """Process each delivered attachment path once, by its earliest delivery (ties by smaller
     uid); deliveries without an attachment are skipped. Returns the processed table."""
-    stream = (
-        spark.readStream.schema(DELIVERY_SCHEMA)
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(landing_dir)
-    )
+    stream = spark.readStream.schema(DELIVERY_SCHEMA).parquet(f"{landing_dir.rstrip('/')}/{pattern}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with_path = batch.where(F.col("path").isNotNull())
@@ -66,7 +60,7 @@ def process_deliveries(spark: SparkSession, landing_dir: str, state_dir: str, pa
 
 def deliveries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process each delivered attachment once, in arrival order, surviving restarts."""
-    return process_deliveries(spark, data_dir, fresh_dir(spark, "deliveries"), "deliveries.parquet")
+    return process_deliveries(spark, data_dir, fresh_dir(spark, "deliveries"))
 
 
 DELIVERIES_STREAM_SQL = """

@@ -42,24 +42,35 @@ GRACE_DAYS = 45
 
 
 def landed_lines(spark: SparkSession, landing_dir: str, pattern: str = "traffic_lines*.parquet") -> DataFrame:
-    """A stream over the record tables landing in ``landing_dir``, one file per trigger so
-    that files are taken in arrival order."""
-    return (
-        spark.readStream.schema(LINES_SCHEMA)
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(landing_dir)
-    )
+    """A stream over the record tables in ``landing_dir``, each a file or a folder of files."""
+    return spark.readStream.schema(LINES_SCHEMA).parquet(f"{landing_dir.rstrip('/')}/{pattern}")
+
 
+def _new_landings(batch: DataFrame, state_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Records of every path's first landing, and that landing of the paths not seen before.
 
-def _new_landings(batch: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
-    """Records of the earliest landing of every path not ingested by an earlier batch."""
-    spark = batch.sparkSession
-    earliest = batch.groupBy("path").agg(F.min("landed_at").alias("landed_at"))
-    seen = read_batches(spark, state_dir, "paths", PATHS_SCHEMA, before=batch_id).select("path")
-    fresh = earliest.join(seen, "path", "left_anti")
-    return batch.join(fresh, ["path", "landed_at"], "left_semi"), fresh
+    A report's records may arrive in several files and batches: a path seen before goes on with the
+    landing it began with.
+    """
+    seen = read_batches(batch.sparkSession, state_dir, "paths", PATHS_SCHEMA, before=batch_id).select("path", F.col("landed_at").alias("begun"))
+    landings = batch.groupBy("path").agg(F.min("landed_at").alias("landed_at")).join(seen, "path", "left")
+    chosen = landings.select("path", F.coalesce("begun", "landed_at").alias("landed_at"))
+    return batch.join(chosen, ["path", "landed_at"], "left_semi"), landings.where(F.col("begun").isNull()).drop("begun")
+
+
+def _with_headers(first: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
+    """The records that can be parsed now: those of reports whose header is here or came before, and
+    records that earlier batches held back for want of it."""
+    spark = first.sparkSession
+    heads = read_batches(spark, state_dir, "heads", LINES_SCHEMA, before=batch_id).drop("batch_id")
+    parsed_before = heads.where(F.col("line_no") == 2).select("path").distinct()
+    held = read_batches(spark, state_dir, "held", LINES_SCHEMA, before=batch_id).drop("batch_id").join(parsed_before, "path", "left_anti")
+    known = heads.unionByName(first.where(F.col("line_no") <= 2))
+    headed = known.where(F.col("line_no") == 2).select("path").distinct()
+    data = first.where(F.col("line_no") >= 3)
+    write_batch(data.join(headed, "path", "left_anti"), state_dir, "held", batch_id)
+    write_batch(first.where(F.col("line_no") <= 2), state_dir, "heads", batch_id)
+    return known.unionByName(data.unionByName(held).join(headed, "path", "left_semi"))
 
 
 def ingest_traffic_files(spark: SparkSession, landing_dir: str, state_dir: str, pattern: str = "traffic_lines*.parquet") -> DataFrame:
@@ -71,7 +82,8 @@ def ingest_traffic_files(spark: SparkSession, landing_dir: str, state_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         first, fresh = _new_landings(batch, state_dir, batch_id)
-        rows = report_rows(first, report_files(first), tasks=small_input_parallelism(batch)).select(*STAGING_COLUMNS)
+        lines = _with_headers(first, state_dir, batch_id)
+        rows = report_rows(lines, report_files(lines), tasks=small_input_parallelism(batch)).select(*STAGING_COLUMNS)
         write_batch(rows, state_dir, "staging", batch_id)
         write_batch(fresh, state_dir, "paths", batch_id)
         batch.unpersist()
@@ -82,7 +94,7 @@ def ingest_traffic_files(spark: SparkSession, landing_dir: str, state_dir: str,
 
 def traffic_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest each landed traffic report file exactly once, with its metric rows parsed."""
-    return ingest_traffic_files(spark, data_dir, fresh_dir(spark, "traffic-files"), "traffic_lines.parquet")
+    return ingest_traffic_files(spark, data_dir, fresh_dir(spark, "traffic-files"))
 
 
 COUNT_SCHEMA = StructType(
@@ -110,7 +122,9 @@ def month_close(month: F.Column, grace_days: int) -> F.Column:
     return F.date_add(F.add_months(month, 1), grace_days).cast("timestamp_ntz")
 
 
-def _month_counts(paths: DataFrame) -> DataFrame:
+def _month_counts(counts: DataFrame) -> DataFrame:
+    # A report whose records came in several batches has a count for each.
+    paths = counts.groupBy("path", "date", "late").agg(F.sum("records").alias("records"))
     return paths.groupBy("date").agg(
         F.sum(F.when(~F.col("late"), F.col("records")).otherwise(0)).alias("on_time"),
         F.sum(F.when(F.col("late"), F.col("records")).otherwise(0)).alias("late"),
@@ -133,7 +147,7 @@ def count_with_watermark(
         batch = batch.persist()
         first, fresh = _new_landings(batch, state_dir, batch_id)
         data = first.where(F.col("line_no") >= 3)
-        per_path = fresh.join(data.groupBy("path").agg(F.count(F.lit(1)).alias("records")), "path", "left").select(
+        per_path = first.select("path", "landed_at").distinct().join(data.groupBy("path").agg(F.count(F.lit(1)).alias("records")), "path", "left").select(
             "path",
             path_date(F.col("path")).alias("date"),
             "landed_at",
@@ -165,7 +179,7 @@ def count_with_watermark(
 
 def traffic_watermarked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming monthly record counts with a 45-day grace period; later landings count as late."""
-    return count_with_watermark(spark, data_dir, fresh_dir(spark, "traffic-counts"), GRACE_DAYS, "traffic_lines.parquet")
+    return count_with_watermark(spark, data_dir, fresh_dir(spark, "traffic-counts"))
 
 
 def _stream_sql() -> str:

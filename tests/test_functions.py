@@ -92,6 +92,8 @@ def test_csv_cells(spark):
     got = one(spark, csv_cells.csv_cells, 'a,,"b,""c""\nd",,"",x"y')
     assert got == ["a", "", 'b,"c"\nd', "", "", 'x"y']
     assert one(spark, csv_cells.csv_cells, "") == [""]
+    assert one(spark, csv_cells.csv_cells, ",a") == ["", "a"]
+    assert one(spark, csv_cells.csv_cells, ",,") == ["", "", ""]
 
 
 def test_flags(spark):

@@ -107,7 +107,7 @@ def test_campaign_matching_example(spark, schemas):
         spark,
         schemas["campaign_reports"],
         [report(1, '="I1,I2"', "A1", "T1"), report(2, None, "A3", "T2"), report(3, '="I9"', "A9,A5", "T3"),
-         report(4, None, None, "T4"), report(5, '="I1,I9"', "A9", "T5")],
+         report(4, None, "", "T4"), report(5, '="I1,I9"', "A9", "T5")],
     )
     pricing = make_df(
         spark,
@@ -117,16 +117,16 @@ def test_campaign_matching_example(spark, schemas):
          {"isbn13": "X4a", "primary_isbn13": "P4a", "title": "T4", "active": 0, "currency": "USD"},
          {"isbn13": "X4b", "primary_isbn13": "P4b", "title": "T4", "active": 0, "currency": "USD"}],
     )
-    feed = spark.createDataFrame([("A3", "P3"), ("A5", "P5")], "asin string, primary_isbn13 string")
+    feed = spark.createDataFrame([("A3", "P3"), ("A5", "P5"), ("", "P6")], "asin string, primary_isbn13 string")
     out = campaign_results_from(reports, pricing, feed)
     assert out.columns[:3] == ["isbn13", "featured_date", "deal_price_us"]
     assert len(out.columns) == 30
     got = Counter((r.campaign_id, r.isbn13) for r in out.collect())
-    assert got == Counter([(1, "P1"), (2, "P3"), (3, None), (4, "P4a"), (4, "P4b"), (5, "P1"), (5, None)])
+    assert got == Counter([(1, "P1"), (2, "P3"), (3, "P5"), (4, "P4a"), (4, "P4b"), (5, "P1"), (5, None)])
     from quillspark.plans.campaign_results import tier_counts_from
 
     tiers = {r.tier: (r.rows, r.campaigns) for r in tier_counts_from(reports, pricing, feed).collect()}
-    assert tiers == {"isbn": (2, 2), "asin": (1, 1), "title": (2, 1), "unresolved": (2, 2)}
+    assert tiers == {"isbn": (2, 2), "asin": (2, 2), "title": (2, 1), "unresolved": (1, 1)}
 
 
 def test_promo_overlaps_on_built_rows(spark, schemas, tmp_tables):

@@ -57,7 +57,7 @@ def test_csv_cells_round_trip(spark, records):
     from quillspark.functions.csv_cells import csv_cells
 
     def render(cells):
-        return ",".join('"' + c.replace('"', '""') + '"' if any(ch in c for ch in ',"\n') or c == "" else c for c in cells)
+        return ",".join('"' + c.replace('"', '""') + '"' if any(ch in c for ch in ',"\n') else c for c in cells)
 
     df = spark.createDataFrame([(render(r),) for r in records], "record string")
     got = [r.cells for r in df.select(csv_cells(F.col("record")).alias("cells")).collect()]

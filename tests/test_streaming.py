@@ -61,3 +61,29 @@ def test_deliveries_restart(spark, sf001, tmp_path):
     paths = [r.path for r in out]
     assert len(paths) == len(set(paths)) == d.where(F.col("path").isNotNull()).select("path").distinct().count()
     assert read_marks(spark, state).count() == len(paths)
+
+
+def test_tables_of_several_files(spark, sf001, tmp_path):
+    """A report's records may be spread over the files of a table, and over two runs, in any order."""
+    from quillspark.streaming.deliveries import deliveries_stream
+    from quillspark.streaming.traffic import count_with_watermark, ingest_traffic_files, traffic_files_stream, traffic_watermarked_counts
+
+    rows = lambda df: Counter(map(str, df.collect()))
+    for name in ("traffic_lines", "deliveries"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(4).write.parquet(str(tmp_path / "whole" / f"{name}.parquet"))
+    whole = str(tmp_path / "whole")
+    want, counts = rows(traffic_files_stream(spark, sf001)), rows(traffic_watermarked_counts(spark, sf001))
+    assert rows(traffic_files_stream(spark, whole)) == want
+    assert rows(traffic_watermarked_counts(spark, whole)) == counts
+    assert rows(deliveries_stream(spark, whole)) == rows(deliveries_stream(spark, sf001))
+
+    lines = spark.read.parquet(f"{sf001}/traffic_lines.parquet")
+    first = lines.groupBy("path").agg(F.min("landed_at").alias("landed_at"))
+    lines = lines.join(first, ["path", "landed_at"], "left_semi").select(*lines.columns)
+    landing = str(tmp_path / "landing")
+    for part in (0, 1):
+        lines.where(F.col("line_no") % 2 == part).repartition(3).write.parquet(f"{landing}/traffic_lines_{part}.parquet")
+        got = rows(ingest_traffic_files(spark, landing, str(tmp_path / "files")))
+        months = rows(count_with_watermark(spark, landing, str(tmp_path / "counts")))
+    assert got == want
+    assert months == counts
