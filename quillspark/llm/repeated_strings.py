@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.llm.word_hashes import BASE, INVERSE, mix, powers
-from quillspark.session import work_dir
+from quillspark.session import fresh_dir, work_dir
 from quillspark.tables import read_table
 
 LENGTH = 100
@@ -180,21 +180,28 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
         .where(F.col("first") != F.col("last"))
         .select("anchor", "first", "mixed")
     )
-    places = found.join(repeated, "anchor").where("mixed or struct(doc_id, spot) != first").drop("first").checkpoint()
+    # Written as a table rather than a checkpoint, which would take several times the disk.
+    path = fresh_dir(docs.sparkSession, "repeated-anchors")
+    only_mixed = [F.when(F.col("mixed"), F.col(c)).alias(c) for c in ("anchor", "around")]
+    found.join(repeated, "anchor").where("mixed or struct(doc_id, spot) != first").select("doc_id", "spot", "mixed", *only_mixed).write.parquet(path)
+    places = docs.sparkSession.read.parquet(path)
     mixed = places.where("mixed").drop("mixed")
     firsts = mixed.groupBy("anchor", "around").agg(F.min(at).alias("first")).checkpoint()
     later = mixed.join(firsts, ["anchor", "around"]).where("struct(doc_id, spot) != first")
     covered = places.where("not mixed").select("doc_id", "spot").unionByName(later.select("doc_id", "spot"))
 
     by_text = lambda rows: rows.groupBy("doc_id", F.shiftright("spot", 32).alias("version"))
-    open_ = by_text(firsts.select("anchor", "first.*")).agg(F.collect_list(F.struct("anchor", "spot")).alias("wanted"))
-    cut = _cut_surroundings("text", "wanted")
-    around = texts.dropDuplicates(["doc_id", "version"]).join(open_, ["doc_id", "version"]).select("doc_id", F.inline(cut))
-    sizes = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
-    around = around.join(sizes, "anchor").checkpoint()
-    groups = around.where(F.col("n") <= GROUP_ROWS).groupBy("anchor").agg(F.collect_list(F.struct("doc_id", "spot", "low", "bytes")).alias("group"))
+    sizes = firsts.groupBy("anchor").agg((F.count(F.lit(1)) <= GROUP_ROWS).alias("grouped"))
+    sized = firsts.select("anchor", "first.*").join(sizes, "anchor")
+    own_texts = texts.dropDuplicates(["doc_id", "version"])
+
+    def around(rows: DataFrame) -> DataFrame:
+        wanted = by_text(rows).agg(F.collect_list(F.struct("anchor", "spot")).alias("wanted"))
+        return own_texts.join(wanted, ["doc_id", "version"]).select("doc_id", F.inline(_cut_surroundings("text", "wanted")))
+
+    groups = around(sized.where("grouped")).groupBy("anchor").agg(F.collect_list(F.struct("doc_id", "spot", "low", "bytes")).alias("group"))
     compared = groups.select(F.inline(_compare_group("group"))).select("doc_id", "spot", "low", "high")
-    strings = around.where(F.col("n") > GROUP_ROWS).select("anchor", "doc_id", "spot", "low", F.posexplode(_string_hashes("bytes", F.col("spot").bitwiseAND(0xFFFFFFFF) - F.col("low"))).alias("i", "string"))
+    strings = around(sized.where("not grouped")).select("anchor", "doc_id", "spot", "low", F.posexplode(_string_hashes("bytes", F.col("spot").bitwiseAND(0xFFFFFFFF) - F.col("low"))).alias("i", "string"))
     earliest = strings.groupBy("anchor", "string").agg(F.min(F.struct("doc_id", "spot", "i")).alias("first"))
     alone = strings.join(earliest, ["anchor", "string"]).where("struct(doc_id, spot, i) != first")
     start = (F.col("low") + F.col("i")).cast("int")
