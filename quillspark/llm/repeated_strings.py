@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from quillspark.llm.word_hashes import BASE, INVERSE, mix, powers
 from quillspark.session import fresh_dir, work_dir
@@ -105,7 +106,7 @@ def _strings_around(raw: bytes, before: int) -> np.ndarray:
     return mix(strings + np.arange(before, before - len(strings), -1).astype(np.uint64))
 
 
-@F.pandas_udf("array<struct<doc_id:long,spot:long,low:int,high:int>>")
+@F.pandas_udf(ArrayType(StructType().add("doc_id", "long").add("spot", "long").add("low", "integer").add("high", "integer")))
 def _compare_group(groups: pd.Series) -> pd.Series:
     """Ranges around each occurrence of an anchor whose strings an earlier occurrence has."""
 
@@ -127,12 +128,12 @@ def _compare_group(groups: pd.Series) -> pd.Series:
     return groups.map(ranges)
 
 
-@F.pandas_udf("array<long>")
+@F.pandas_udf(ArrayType(LongType()))
 def _string_hashes(parts: pd.Series, before: pd.Series) -> pd.Series:
     return pd.Series([_strings_around(*pair).view(np.int64) for pair in zip(parts, before)])
 
 
-@F.pandas_udf("array<struct<anchor:long,spot:long,low:int,bytes:binary>>")
+@F.pandas_udf(ArrayType(StructType().add("anchor", "long").add("spot", "long").add("low", "integer").add("bytes", "binary")))
 def _cut_surroundings(texts: pd.Series, wanted: pd.Series) -> pd.Series:
     def cut(text: str, rows: list[dict]) -> list[dict]:
         raw = text.encode()
@@ -142,7 +143,7 @@ def _cut_surroundings(texts: pd.Series, wanted: pd.Series) -> pd.Series:
     return pd.Series([cut(*pair) for pair in zip(texts, wanted)])
 
 
-@F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
+@F.pandas_udf(StructType().add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary"))
 def _remove(texts: pd.Series, covered: pd.Series, ranges: pd.Series) -> pd.DataFrame:
     def one(text: str | None, spots: np.ndarray | None, pairs: list[dict] | None) -> tuple:
         raw = _bytes(text)
