@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "quillspark") -> SparkSession:
     """A local session with the settings the jobs are tuned for (AQE on, UTC, no UI)."""
@@ -33,7 +35,12 @@ def work_dir(spark: SparkSession) -> str:
     It is the cluster's ``spark.checkpoint.dir``. Only when that is unset and Spark runs in
     local mode does this create a private folder for the session; on a cluster an unset
     setting is an error, because a machine-local folder would not survive a lost executor.
+
+    Jobs that need the folder run many actions. So that the shuffle files of finished actions do
+    not pile up, Spark is told to delete them, unless the session has a setting of its own.
     """
+    if spark.conf.get(SHUFFLE_CLEANUP, None) is None:
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
     if not conf_dir:
