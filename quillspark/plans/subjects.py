@@ -2,7 +2,7 @@
 
 A multinomial naive Bayes model with add-one smoothing is learned from documents that do
 have codes: features are the distinct words of the title and description (tags removed,
-lower-cased, three letters or more) plus the publisher, the series name and the work ISBN
+lower-cased) plus the publisher, the series name and the work ISBN
 (another document of the same work usually carries the same subjects); classes are the
 three-letter code prefixes of the document.
 
@@ -13,7 +13,8 @@ For a document d and prefix p the log score is
 where n(d) counts d's words seen in training, N(p) is the total word count of p and V the
 vocabulary size. Only (word, prefix) pairs that occur in training contribute a term, so
 scoring is a join of each document's words with those pairs followed by an aggregation;
-prefixes that share no word with a document are not suggested for it.
+prefixes that share no word with a document are not suggested for it. A document without any
+word seen in training gets the most common prefixes.
 """
 
 from __future__ import annotations
@@ -25,13 +26,12 @@ from quillspark.functions.text import NULL_TOKENS, strip_html
 from quillspark.tables import read_table, small_input_parallelism, spread
 
 TOP_K = 3
-MIN_WORD_LENGTH = 3
 
 
 def document_features(docs: DataFrame) -> DataFrame:
     """Distinct features ``(doc_id, feature)`` of each document."""
     text = F.concat_ws(" ", F.col("title"), strip_html(F.col("description")))
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) >= MIN_WORD_LENGTH)
+    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     extra = F.array(
         F.concat(F.lit("publisher:"), F.lower(F.col("publisher"))),
         F.concat(F.lit("series:"), F.lower(F.col("series_name"))),
@@ -80,7 +80,13 @@ def suggest(targets: DataFrame, pair_counts: DataFrame, priors: DataFrame, k: in
         .select("doc_id", "prefix", (F.col("log_prior") - F.col("n_words") * F.col("log_norm") + F.col("evidence")).alias("score"))
     )
     w = Window.partitionBy("doc_id").orderBy(F.col("score").desc(), F.col("prefix").asc())
-    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    common = priors.orderBy(F.col("log_prior").desc(), "prefix").limit(k).collect()
+    if not common:
+        return ranked
+    usual = F.array(*(F.struct(F.lit(p.prefix).alias("prefix"), F.lit(p.log_prior).alias("score"), F.lit(i).alias("rank")) for i, p in enumerate(common, 1)))
+    unknown = targets.select("doc_id").distinct().join(n_known, "doc_id", "left_anti").select("doc_id", F.inline(usual))
+    return ranked.unionByName(unknown)
 
 
 def subject_code_suggest(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quillspark.plans.books import backfilled_links, feed_fields, partner_links
 from quillspark.plans.crosswalk import active_asin_rows, crosswalk_pairs, inactive_asin_rows
 from quillspark.session import fresh_dir
+from quillspark.sinks.tables import dual_publish
 from quillspark.tables import read_table, small_input_parallelism, spread
 
 FEED_COLUMNS = [
@@ -45,7 +46,7 @@ def build_title_links(
         .select("doc_id", "asin", "asin_active")
     )
     links = backfilled_links(docs, news).unionByName(partner_links(docs, news)).select("doc_id", "retailer", "product_uri")
-    fields = feed_fields(spread(docs, tasks)).drop("asin").withColumnRenamed("slug", "legacy_slugs")
+    fields = feed_fields(spread(docs, tasks)).drop("asin").withColumnRenamed("slug", "legacy_slugs").fillna("", ["description", "reviewquote"])
     feed = fields.join(asins, "doc_id").join(links, "doc_id")
     return feed.select(*FEED_COLUMNS).distinct()
 
@@ -77,12 +78,18 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
 def title_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the title links feed from the landed exports.
 
-    Publish it to both targets with ``quillspark.sinks.tables.dual_publish``.
+    Publish it with ``publish_title_links``.
     """
     inputs = _inputs(spark, data_dir)
     return build_title_links(*inputs, tasks=small_input_parallelism(inputs[0]))
 
 
+def publish_title_links(spark: SparkSession, data_dir: str, csv_path: str, targets: list[tuple[str, bool]]) -> None:
+    """Write the feed as a CSV export and reload every target table ``(name, empty_is_null)`` from
+    the same rows, computed once."""
+    dual_publish(spark, title_links(spark, data_dir), targets, csv_path)
+
+
 # --- incremental upsert -------------------------------------------------------------------
 
 
@@ -225,9 +232,9 @@ fields AS (
     CASE WHEN award_winner = 'true' THEN 'Y' WHEN award_winner = 'false' THEN 'N' ELSE award_winner END AS award_winner,
     CASE WHEN len(legacy_slugs) > 0 THEN legacy_slugs[1]
          ELSE coalesce(regexp_replace(regexp_replace(strip_accents(lower(title)), '[^a-z0-9]+', '-', 'g'), '^-+|-+$', '', 'g'), '') END AS legacy_slugs,
-    image, regexp_replace(description, '<[^>\\n]*>', '', 'g') AS description,
+    image, coalesce(regexp_replace(description, '<[^>\\n]*>', '', 'g'), '') AS description,
     CASE WHEN libraryprice = 'Yes' THEN 'Y' WHEN libraryprice = 'No' THEN 'N' ELSE libraryprice END AS libraryprice,
-    reviewquote
+    coalesce(reviewquote, '') AS reviewquote
   FROM book_docs
 )
 """

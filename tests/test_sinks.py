@@ -56,6 +56,44 @@ def test_staged_swap_keeps_old_table_on_failure(spark):
     assert [r.x for r in spark.table("swap_probe").collect()] == [7]
 
 
+def test_killed_swap_is_recovered(spark):
+    from quillspark.sinks.tables import staged_swap
+
+    staged_swap(spark, spark.createDataFrame([(1,)], "x int"), "kill_probe")
+    # What a kill between the two renames leaves behind.
+    spark.sql("ALTER TABLE kill_probe RENAME TO kill_probe__previous")
+    bad = spark.range(3).select(F.assert_true(F.col("id") < 1).alias("x"))
+    with pytest.raises(Exception):
+        staged_swap(spark, bad, "kill_probe")
+    assert [r.x for r in spark.table("kill_probe").collect()] == [1]
+
+
+def test_reload_keeps_the_table_definition(spark):
+    from quillspark.sinks.tables import reload_table
+
+    spark.sql("DROP TABLE IF EXISTS defined_probe")
+    spark.sql("CREATE TABLE defined_probe (n BIGINT COMMENT 'how many', s STRING) USING parquet TBLPROPERTIES ('team' = 'sales\\'s')")
+    before = spark.table("defined_probe").schema
+    for _ in range(2):
+        reload_table(spark, spark.createDataFrame([(1, None)], "a int, b string"), "defined_probe")
+        assert spark.table("defined_probe").schema == before
+        assert before["n"].metadata["comment"] == "how many"
+        assert {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES defined_probe").collect()}["team"] == "sales's"
+        assert [tuple(r) for r in spark.table("defined_probe").collect()] == [(1, "")]
+
+
+def test_title_links_published_to_csv_and_tables(spark, sf001, tmp_path):
+    from quillspark.plans.title_links import publish_title_links, title_links
+    from quillspark.sinks.files import read_csv
+
+    publish_title_links(spark, sf001, str(tmp_path / "csv"), [("links_a", True), ("links_b", False)])
+    n = title_links(spark, sf001).count()
+    a, b = spark.table("links_a"), spark.table("links_b")
+    assert read_csv(spark, str(tmp_path / "csv")).count() == a.count() == b.count() == n
+    assert a.where("reviewquote = ''").count() == 0
+    assert b.where("reviewquote IS NULL OR description IS NULL").count() == 0
+
+
 def test_subscriber_reload_twice_and_failure(spark, sf001):
     from quillspark.plans.subscribers import SUBSCRIBER_TABLE, subscriber_list, subscriber_list_reload
 

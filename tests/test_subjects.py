@@ -47,4 +47,5 @@ def test_words_decide(spark, schemas, tmp_tables):
     ]
     d = tmp_tables({"book_docs": make_df(spark, schemas["book_docs"], rows)})
     top = {r.doc_id: r.prefix for r in subject_code_suggest(spark, d).where("rank = 1").collect()}
-    assert top == {"q1": "FIC", "q2": "CKB"}
+    # Neither word of q3 is known: both prefixes are as common, so the first comes on top.
+    assert top == {"q1": "FIC", "q2": "CKB", "q3": "CKB"}
