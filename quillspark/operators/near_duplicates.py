@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quillspark.functions.text import strip_html
 from quillspark.session import work_dir
-from quillspark.tables import small_input_parallelism, spread
+from quillspark.tables import spread
 
 
 def words(text: Column) -> Column:
@@ -53,7 +53,7 @@ def near_duplicate_pairs(
 
     Returns ``doc_a, doc_b, similarity`` with the exact similarity of each pair.
     """
-    texts = spread(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")), small_input_parallelism(docs))
+    texts = spread(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")))
     sets = texts.select("doc", shingles(words(F.col("text")), k).alias("sh")).where(F.size("sh") > 0)
     sets = sets.withColumn("sh", F.array_sort("sh")).withColumn("set_id", F.sha2(F.array_join("sh", "\u0001"), 256))
     # Each shingle is hashed once to 64 bits; the i-th MinHash function rehashes that value

@@ -14,7 +14,7 @@ from quillspark.functions import flags
 from quillspark.functions.links import book_site_links, named_entry_count, newsletter_links
 from quillspark.functions.numbers import optional_int
 from quillspark.functions.text import NULL_TOKENS, scrub_null_token, slugify, strip_html
-from quillspark.tables import read_table, small_input_parallelism, spread
+from quillspark.tables import read_table, spread
 
 LINK_COLUMNS = ["doc_id", "primary_isbn13", "retailer", "product_uri"]
 
@@ -68,7 +68,7 @@ def book_feed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     the title, Yes/No/true/false flags become Y/N, and integer fields accept ``3.0``.
     """
     docs = _docs(spark, data_dir)
-    return feed_fields(spread(docs, small_input_parallelism(docs))).select(*FEED_FIELD_COLUMNS)
+    return feed_fields(spread(docs)).select(*FEED_FIELD_COLUMNS)
 
 
 # The slug is folded with Unicode NFKD in the job; DuckDB's strip_accents is the closest match.

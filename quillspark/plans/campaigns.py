@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quillspark.functions.csv_cells import csv_cells
 from quillspark.functions.dates import us_date
 from quillspark.functions.numbers import currency, plain_decimal, plain_integer, trimmed_id
 from quillspark.functions.text import strip_formula_quotes
@@ -66,6 +67,71 @@ FROM (SELECT DISTINCT * EXCLUDE (report_file, row_no) FROM campaign_reports)
 """
 
 
+# --- landed report files --------------------------------------------------------------------
+
+#: Header text of each report column, with its name in ``campaign_reports``.
+REPORT_HEADERS = {
+    "Campaign ID": "campaign_id",
+    "Title": "title",
+    "Author": "author",
+    "Category": "category",
+    "State": "state",
+    "Submitted Date": "submitted_date",
+    "Featured Date": "featured_date",
+    "End Date": "end_date",
+    "Deal Cost": "deal_cost",
+    **{f"Deal Price ({c.upper()})": f"deal_price_{c}" for c in COUNTRIES},
+    **{f"Estimated {c.upper()} Subscribers": f"estimated_subscribers_{c}" for c in COUNTRIES},
+    **{f"Total Clicks ({c.upper()})": f"total_clicks_{c}" for c in COUNTRIES},
+    **{f"Total Sales ({c.upper()})": f"total_sales_{c}" for c in COUNTRIES},
+    "ISBNS": "isbns",
+    "ASINS": "asins",
+}
+
+
+def landed_campaign_reports(lines: DataFrame) -> DataFrame:
+    """Report files held as CSV records ``(path, line_no, record)``, in the columns of ``campaign_reports``.
+
+    Record 1 of a file is its header. Columns are found by name, in any order, and unknown ones are
+    ignored; an empty or missing cell is null. Campaign matching can start from the result.
+    """
+    headers = lines.where(F.col("line_no") == 1).groupBy("path").agg(csv_cells(F.min("record")).alias("header"))
+    position = lambda text: F.nullif(F.array_position("header", text), F.lit(0)).cast("int")
+    places = headers.select("path", *[position(text).alias(f"at_{name}") for text, name in REPORT_HEADERS.items()])
+    rows = lines.where(F.col("line_no") > 1).withColumn("cells", csv_cells(F.col("record"))).join(places, "path")
+    cell = lambda name: F.nullif(F.try_element_at("cells", F.col(f"at_{name}")), F.lit(""))
+    return rows.select(F.col("path").alias("report_file"), F.col("line_no").alias("row_no"), *[cell(n).alias(n) for n in REPORT_HEADERS.values()])
+
+
+def campaign_report_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the landed campaign report files as a typed row, repeated records kept."""
+    reports = landed_campaign_reports(read_table(spark, data_dir, "campaign_lines"))
+    return reports.select(
+        F.col("report_file").alias("path"), F.col("row_no").alias("line_no"), *typed_columns(),
+        F.translate("isbns", '="', "").alias("isbns"), "asins",
+    )
+
+
+CAMPAIGN_REPORT_LOAD_SQL = f"""
+WITH headers AS (SELECT path, {q.csv_cells('record')} AS header FROM campaign_lines WHERE line_no = 1),
+cells AS (SELECT path, line_no, {q.csv_cells('record')} AS cells FROM campaign_lines WHERE line_no > 1),
+r AS (
+  SELECT path, line_no,
+    {', '.join(f"nullif(cells[list_position(header, '{text}')], '') AS {name}" for text, name in REPORT_HEADERS.items())}
+  FROM cells JOIN headers USING (path)
+)
+SELECT path, line_no, {q.trimmed_id('campaign_id')} AS campaign_id, title, author, category, state,
+  {q.us_date('submitted_date')} AS submitted_date, {q.us_date('featured_date')} AS featured_date, {q.us_date('end_date')} AS end_date,
+  {q.plain_decimal("replace(replace(deal_cost, '$', ''), ',', '')")} AS deal_cost,
+  {', '.join(f"{q.plain_decimal(f'deal_price_{c}')} AS deal_price_{c}" for c in COUNTRIES)},
+  {', '.join(f"{q.plain_integer(f'estimated_subscribers_{c}')} AS estimated_{c}_subscribers" for c in COUNTRIES)},
+  {', '.join(f"{q.plain_integer(f'total_clicks_{c}')} AS total_clicks_{c}" for c in COUNTRIES)},
+  {', '.join(f"{q.plain_decimal(f'total_sales_{c}')} AS total_sales_{c}" for c in COUNTRIES)},
+  replace(replace(isbns, '=', ''), '"', '') AS isbns, asins
+FROM r
+"""
+
+
 def deal_cost_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Currency value of every distinct deal cost text."""
     raw = read_table(spark, data_dir, "campaign_reports").select(F.col("deal_cost").alias("raw"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillspark.functions.text import NULL_TOKENS, strip_html
-from quillspark.tables import read_table, small_input_parallelism, spread
+from quillspark.tables import read_table, spread
 
 TOP_K = 3
 
@@ -93,7 +93,7 @@ def subject_code_suggest(spark: SparkSession, data_dir: str, k: int = TOP_K) ->
     """Suggest up to ``k`` subject code prefixes for every document without subject codes,
     learned from the documents that have them."""
     scan = read_table(spark, data_dir, "book_docs")
-    docs = spread(scan, small_input_parallelism(scan))
+    docs = spread(scan)
     labels = document_prefixes(docs)
     labeled = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
     targets = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_anti")

@@ -18,7 +18,7 @@ from quillspark.plans.books import backfilled_links, feed_fields, partner_links
 from quillspark.plans.crosswalk import active_asin_rows, crosswalk_pairs, inactive_asin_rows
 from quillspark.session import fresh_dir
 from quillspark.sinks.tables import dual_publish
-from quillspark.tables import read_table, small_input_parallelism, spread
+from quillspark.tables import read_table, spread
 
 FEED_COLUMNS = [
     "title", "primary_isbn13", "asin", "apple_ean", "google_id", "publisher", "territories", "marketingservices",
@@ -29,13 +29,9 @@ FEED_COLUMNS = [
 
 
 def build_title_links(
-    docs: DataFrame, news: DataFrame, pricing: DataFrame, catalog: DataFrame, kep: DataFrame, tasks: int | None = None
+    docs: DataFrame, news: DataFrame, pricing: DataFrame, catalog: DataFrame, kep: DataFrame
 ) -> DataFrame:
-    """The feed from the five inputs (see the module docstring).
-
-    ``tasks`` spreads the per-document field cleaning (HTML, slugs) of a small document
-    input over that many tasks (see ``tables.small_input_parallelism``).
-    """
+    """The feed from the five inputs (see the module docstring)."""
     partner_asins = docs.where(F.col("partner_title").isNotNull()).select(
         "doc_id", F.col("primary_isbn").alias("primary_isbn13"), "asin", F.lit(1).alias("asin_active")
     )
@@ -46,7 +42,7 @@ def build_title_links(
         .select("doc_id", "asin", "asin_active")
     )
     links = backfilled_links(docs, news).unionByName(partner_links(docs, news)).select("doc_id", "retailer", "product_uri")
-    fields = feed_fields(spread(docs, tasks)).drop("asin").withColumnRenamed("slug", "legacy_slugs").fillna("", ["description", "reviewquote"])
+    fields = feed_fields(spread(docs)).drop("asin").withColumnRenamed("slug", "legacy_slugs").fillna("", ["description", "reviewquote"])
     feed = fields.join(asins, "doc_id").join(links, "doc_id")
     return feed.select(*FEED_COLUMNS).distinct()
 
@@ -80,8 +76,7 @@ def title_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Publish it with ``publish_title_links``.
     """
-    inputs = _inputs(spark, data_dir)
-    return build_title_links(*inputs, tasks=small_input_parallelism(inputs[0]))
+    return build_title_links(*_inputs(spark, data_dir))
 
 
 def publish_title_links(spark: SparkSession, data_dir: str, csv_path: str, targets: list[tuple[str, bool]]) -> None:
@@ -93,43 +88,37 @@ def publish_title_links(spark: SparkSession, data_dir: str, csv_path: str, targe
 # --- incremental upsert -------------------------------------------------------------------
 
 
-def changed_works(
-    since, docs: DataFrame, news: DataFrame, pricing: DataFrame, catalog: DataFrame
-) -> DataFrame:
-    """Work ISBNs whose documents, newsletters, crosswalk or catalog rows changed after ``since``.
+def _changed_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Values of ``key`` in the rows that only one of two snapshots of a table holds."""
+    rows = lambda df, side: df.select(F.col(key).alias("key"), F.xxhash64(*new.columns).alias("row"), F.lit(side).alias("side"))
+    sides = rows(old, 1).unionByName(rows(new, -1)).groupBy("key", "row").agg(F.sum("side").alias("n"))
+    return sides.where("n != 0").select("key").distinct()
+
 
-    A null work ISBN stands for the documents that have none.
+def changed_works(old: tuple[DataFrame, ...], new: tuple[DataFrame, ...]) -> DataFrame:
+    """Work ISBNs whose feed rows can differ between two snapshots of the five inputs.
+
+    A row that moved to another work counts for the work it left and the one it joined. A null work ISBN
+    stands for the documents that have none.
     """
-    t = F.lit(since).cast("timestamp_ntz") if not isinstance(since, F.Column) else since
-    xw = crosswalk_pairs(pricing)
-    from_docs = docs.where(F.col("updated_at") > t).select(F.col("primary_isbn").alias("work"))
-    from_news = news.where(F.col("sent_at") > t).select(F.col("primary_isbn").alias("work"))
-    from_pricing = pricing.where(F.col("updated_at") > t).select(F.col("primary_isbn13").alias("work"))
-    refs = catalog.where(F.col("updated_at") > t).select("reference_id").distinct()
-    from_catalog = refs.join(xw, refs.reference_id == xw.isbn13).select(F.col("primary_isbn13").alias("work"))
-    return from_docs.unionByName(from_news).unionByName(from_pricing).unionByName(from_catalog).distinct()
-
-
-def refresh_title_links(
-    current: DataFrame,
-    since,
-    docs: DataFrame,
-    news: DataFrame,
-    pricing: DataFrame,
-    catalog: DataFrame,
-    kep: DataFrame,
-    tasks: int | None = None,
-) -> DataFrame:
-    """The feed after replacing the rows of every work changed since ``since``.
+    keys = ["primary_isbn", "primary_isbn", "primary_isbn13", "reference_id", "isbn"]
+    docs, news, pricing, catalog, inactive = (_changed_keys(*pair) for pair in zip(old, new, keys))
+    works = crosswalk_pairs(old[2]).unionByName(crosswalk_pairs(new[2])).distinct()
+    editions = catalog.unionByName(inactive).distinct()
+    through = editions.join(works, editions.key == works.isbn13).select(F.col("primary_isbn13").alias("key"))
+    return docs.unionByName(news).unionByName(pricing).unionByName(through).select(F.col("key").alias("work")).distinct()
+
+
+def refresh_title_links(current: DataFrame, old: tuple[DataFrame, ...], new: tuple[DataFrame, ...]) -> DataFrame:
+    """The feed of the ``new`` inputs from ``current``, the feed of the ``old`` ones.
 
-    Only the documents of changed works are run through the feed plan; the rest of
-    ``current`` is kept as it is. A changed work's rows are replaced as a whole.
+    Both are snapshots in the order of ``build_title_links``. Only the documents of changed works are
+    run through the feed plan; their rows are replaced as a whole and all others kept as they are.
     """
-    works = changed_works(since, docs, news, pricing, catalog)
-    touched_docs = docs.join(works, docs.primary_isbn.eqNullSafe(works.work), "left_semi")
-    fresh = build_title_links(touched_docs, news, pricing, catalog, kep, tasks)
+    works = changed_works(old, new).checkpoint()
+    docs = new[0].join(works, new[0].primary_isbn.eqNullSafe(works.work), "left_semi")
     kept = current.join(works, current.primary_isbn13.eqNullSafe(works.work), "left_anti")
-    return kept.unionByName(fresh)
+    return kept.unionByName(build_title_links(docs, *new[1:]))
 
 
 def title_links_incremental(spark: SparkSession, data_dir: str, lookback_days: int = 30) -> DataFrame:
@@ -140,27 +129,22 @@ def title_links_incremental(spark: SparkSession, data_dir: str, lookback_days: i
     folder, and refreshed with everything that changed afterwards. The result equals a
     full rebuild from today's exports.
     """
-    docs, news, pricing, catalog, kep = _inputs(spark, data_dir)
-    tasks = small_input_parallelism(docs)
+    new = _inputs(spark, data_dir)
+    docs, news, pricing, catalog, kep = new
     since = docs.agg(F.max("updated_at")).first()[0]
     if since is None:
-        return build_title_links(docs, news, pricing, catalog, kep, tasks)
-    since = since - dt.timedelta(days=lookback_days)
-    t = F.lit(since).cast("timestamp_ntz")
-    before = build_title_links(
+        return build_title_links(*new)
+    t = F.lit(since - dt.timedelta(days=lookback_days)).cast("timestamp_ntz")
+    old = (
         docs.where(F.col("updated_at") <= t),
         news.where(F.col("sent_at") <= t),
         pricing.where(F.col("updated_at") <= t),
         catalog.where(F.col("updated_at") <= t),
         kep,
-        tasks,
     )
     path = fresh_dir(spark, "title-links")
-    before.write.mode("overwrite").parquet(f"{path}/v0")
-    current = spark.read.parquet(f"{path}/v0")
-    refreshed = refresh_title_links(current, since, docs, news, pricing, catalog, kep, tasks)
-    refreshed.write.mode("overwrite").parquet(f"{path}/v1")
-    return spark.read.parquet(f"{path}/v1")
+    build_title_links(*old).write.parquet(path)
+    return refresh_title_links(spark.read.parquet(path), old, new)
 
 
 def _title_links_sql() -> str:

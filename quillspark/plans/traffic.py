@@ -18,7 +18,7 @@ from quillspark.functions.numbers import lenient_number
 from quillspark.operators.calendar import missing_months
 from quillspark.plans import sqlparts as q
 from quillspark.sources.reports import METRIC_HEADERS, METRICS, first_landings, report_files, report_rows
-from quillspark.tables import read_table, small_input_parallelism, spread
+from quillspark.tables import read_table, spread
 
 DEFAULT_START = "2018-01-01"
 GRACE_DAYS = 45
@@ -33,15 +33,12 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def _checked_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data records of files whose stated period starts on the file's month."""
     lines = _lines(spark, data_dir)
-    first = first_landings(lines)
-    files = report_files(first).where(F.col("period_ok"))
-    return report_rows(first, files, tasks=small_input_parallelism(lines))
+    return report_rows(lines, report_files(first_landings(lines)).where(F.col("period_ok")))
 
 
 def _all_rows(spark: SparkSession, data_dir: str, raw_metrics: bool = False) -> DataFrame:
     lines = _lines(spark, data_dir)
-    first = first_landings(lines)
-    return report_rows(first, report_files(first), raw_metrics=raw_metrics, tasks=small_input_parallelism(lines))
+    return report_rows(lines, report_files(first_landings(lines)), raw_metrics=raw_metrics)
 
 
 # --- backfill -----------------------------------------------------------------------------
@@ -84,10 +81,9 @@ def monthly_from_records(
     such as one read from landed CSV files with ``sources.reports.landed_report_records``,
     and the loaded months ``(date)``."""
     wanted = missing_months(spark, loaded, start, as_of)
-    first = first_landings(lines)
-    files = report_files(first).where(F.col("period_ok"))
+    files = report_files(first_landings(lines)).where(F.col("period_ok"))
     files = files.join(wanted.withColumnRenamed("date", "file_month"), "file_month", "left_semi")
-    rows = report_rows(first, files, tasks=small_input_parallelism(lines))
+    rows = report_rows(lines, files)
     return rows.select(
         "date",
         F.nullif(F.col("asin"), F.lit("")).alias("asin"),
@@ -108,13 +104,39 @@ FROM traffic_rows WHERE period_ok AND date IN (SELECT date FROM wanted)
 """
 
 
+def traffic_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of report files that landed after their month was loaded, which ``traffic_monthly`` never reads again.
+
+    ``path`` and ``line_no`` say where a record stands. Publish the rows with ``publish_late_backfill``.
+    """
+    lines = _lines(spark, data_dir)
+    loads = read_table(spark, data_dir, "loaded_months").groupBy(F.col("date").alias("file_month")).agg(F.max("loaded_at").alias("loaded_at"))
+    files = report_files(first_landings(lines)).where(F.col("period_ok")).join(loads, "file_month")
+    return report_rows(lines, files.where(F.col("landed_at") > F.col("loaded_at"))).select(
+        "path", "line_no", "date",
+        F.nullif(F.col("asin"), F.lit("")).alias("asin"),
+        F.nullif(F.col("title"), F.lit("")).alias("title"),
+        *METRICS,
+    )
+
+
+TRAFFIC_LATE_BACKFILL_SQL = f"""
+WITH {q.TRAFFIC_BASE},
+loads AS (SELECT date, max(loaded_at) AS loaded_at FROM loaded_months GROUP BY date),
+landed AS (SELECT path, min(landed_at) AS landed_at FROM traffic_lines GROUP BY path)
+SELECT r.path, r.line_no, r.date, nullif(r.asin, '') AS asin, nullif(r.title, '') AS title, {q.METRIC_COLUMNS}
+FROM traffic_rows r JOIN landed f ON f.path = r.path JOIN loads l ON l.date = r.date
+WHERE r.period_ok AND f.landed_at > l.loaded_at
+"""
+
+
 # --- record and file checks ---------------------------------------------------------------
 
 
 def report_records_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed record split into its CSV cells, all landings kept."""
     lines = _lines(spark, data_dir)
-    return spread(lines, small_input_parallelism(lines)).select(
+    return spread(lines).select(
         "path", "landed_at", "line_no", csv_cells(F.col("record")).alias("cells")
     ).withColumn("n_cells", F.size("cells"))
 
@@ -158,12 +180,9 @@ SELECT path, file_month, stated_start FROM files3 WHERE NOT period_ok
 def traffic_cells_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data records as (header, value) cells by position, whatever each file's column order."""
     lines = _lines(spark, data_dir)
-    first = first_landings(lines)
-    files = report_files(first).select("path", "landed_at", "header")
-    records = spread(first.where(F.col("line_no") >= 3), small_input_parallelism(lines)).select(
-        "path", "landed_at", "line_no", csv_cells(F.col("record")).alias("cells")
-    )
-    data = records.join(files, ["path", "landed_at"])
+    files = report_files(first_landings(lines)).select("path", "landed_at", "header")
+    records = spread(lines.where(F.col("line_no") >= 3).join(files, ["path", "landed_at"]))
+    data = records.withColumn("cells", csv_cells(F.col("record")))
     exploded = data.select("path", "line_no", "cells", F.posexplode("header").alias("pos", "header"))
     return exploded.select(
         "path",
@@ -203,9 +222,8 @@ def traffic_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: landings, period check, data records, distinct ASINs and unparseable metrics."""
     lines = _lines(spark, data_dir)
     landings = lines.groupBy("path").agg(F.countDistinct("landed_at").alias("landings"))
-    first = first_landings(lines)
-    files = report_files(first)
-    rows = report_rows(first, files, tasks=small_input_parallelism(lines))
+    files = report_files(first_landings(lines))
+    rows = report_rows(lines, files)
     nulls = sum(F.col(m).isNull().cast("long") for m in METRICS)
     per_file = rows.groupBy("path").agg(
         F.count(F.lit(1)).alias("records"),
@@ -562,3 +580,24 @@ def publish_traffic_monthly(
     from quillspark.sinks.tables import append_new_partitions
 
     return append_new_partitions(spark, traffic_monthly(spark, data_dir, start, as_of), target_path, "date")
+
+
+def publish_late_backfill(spark: SparkSession, data_dir: str, target_path: str) -> None:
+    """Add the rows of late files to the month-partitioned table at ``target_path``.
+
+    The other rows of their months stay. Added rows name their file in the column ``late_file``, which
+    records the load together with the rows: a rerun finds the files there and adds nothing.
+    """
+    from quillspark.session import fresh_dir
+    from quillspark.sinks.files import write_dated
+
+    table = spark.read.option("mergeSchema", "true").parquet(target_path)
+    if "late_file" not in table.columns:
+        table = table.withColumn("late_file", F.lit(None).cast("string"))
+    late = traffic_late_backfill(spark, data_dir).drop("line_no").withColumnRenamed("path", "late_file")
+    new = late.join(table.select("late_file").distinct(), "late_file", "left_anti")
+    months = table.join(new.select("date").distinct(), "date", "left_semi").unionByName(new)
+    # Written elsewhere first, since the months replace partitions that they are read from.
+    stage = fresh_dir(spark, "late-traffic")
+    months.write.parquet(stage)
+    write_dated(spark.read.parquet(stage), target_path)

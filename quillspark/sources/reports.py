@@ -75,36 +75,22 @@ def report_files(first: DataFrame) -> DataFrame:
     return files.select("*", *positions)
 
 
-def _cell(name: str, array: str = "cells") -> Column:
-    return F.try_element_at(F.col(array), F.col(f"pos_{name}"))
+def _cell(name: str) -> Column:
+    return F.try_element_at(F.col("cells"), F.col(f"pos_{name}"))
 
 
-def parsed_records(first: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Data records (line_no >= 3) with their cells and every cell's lenient number.
-
-    All per-record parsing happens here, in the tasks that read the records, before any
-    join: the later join with the per-file header positions only picks array elements,
-    so parsing stays spread over the input splits whatever join strategy runs.
-    """
-    return spread(first.where(F.col("line_no") >= 3), tasks).select(
-        "path", "landed_at", "line_no", "record", csv_cells(F.col("record")).alias("cells")
-    ).withColumn("numbers", F.transform(F.col("cells"), lenient_number))
-
-
-def report_rows(first: DataFrame, files: DataFrame, raw_metrics: bool = False, tasks: int | None = None) -> DataFrame:
+def report_rows(lines: DataFrame, files: DataFrame, raw_metrics: bool = False) -> DataFrame:
     """One row per data record (line_no >= 3) of the given files, with header-named cells.
 
-    ``files`` may be pre-filtered (period check, wanted months) so that only those files'
-    records are returned. Metrics are lenient numbers unless ``raw_metrics`` keeps the text.
-    ``tasks`` spreads a small input before parsing (see ``tables.small_input_parallelism``).
+    ``files`` comes from ``report_files`` and may be filtered (period check, wanted months). Only the records of
+    these landings are split into cells, and only the metrics that a caller selects are parsed.
+    Metrics are lenient numbers unless ``raw_metrics`` keeps the text.
     """
     positions = [c for c in files.columns if c.startswith("pos_")]
-    records = parsed_records(first, tasks)
-    if raw_metrics:
-        records = records.drop("numbers")
-    data = records.join(files.select("path", "landed_at", "file_month", "period_ok", *positions), ["path", "landed_at"])
-    metric = (lambda n: _cell(n)) if raw_metrics else (lambda n: _cell(n, "numbers"))
-    return data.select(
+    wanted = files.select("path", "landed_at", "file_month", "period_ok", *positions)
+    records = spread(lines.where(F.col("line_no") >= 3).join(wanted, ["path", "landed_at"]))
+    metric = _cell if raw_metrics else lambda name: lenient_number(_cell(name))
+    return records.withColumn("cells", csv_cells(F.col("record"))).select(
         "path",
         "landed_at",
         "line_no",

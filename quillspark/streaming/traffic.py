@@ -15,7 +15,6 @@ from quillspark.functions.dates import path_date
 from quillspark.session import fresh_dir
 from quillspark.sources.reports import METRICS, report_files, report_rows
 from quillspark.streaming.batches import read_batches, run_available, write_batch
-from quillspark.tables import small_input_parallelism
 
 LINES_SCHEMA = StructType(
     [
@@ -83,7 +82,7 @@ def ingest_traffic_files(spark: SparkSession, landing_dir: str, state_dir: str,
         batch = batch.persist()
         first, fresh = _new_landings(batch, state_dir, batch_id)
         lines = _with_headers(first, state_dir, batch_id)
-        rows = report_rows(lines, report_files(lines), tasks=small_input_parallelism(batch)).select(*STAGING_COLUMNS)
+        rows = report_rows(lines, report_files(lines)).select(*STAGING_COLUMNS)
         write_batch(rows, state_dir, "staging", batch_id)
         write_batch(fresh, state_dir, "paths", batch_id)
         batch.unpersist()

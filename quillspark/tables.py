@@ -10,19 +10,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def small_input_parallelism(df: DataFrame) -> int | None:
-    """The number of tasks to spread CPU-heavy per-row work over when the scan ``df``
-    arrives in fewer splits than the session has cores; None otherwise.
-
-    Report parsing costs tens of microseconds per record, so a small input held in one or
-    two files would otherwise be parsed by one or two tasks. Large inputs arrive in many
-    splits, get None, and are never repartitioned. Only the scan is planned for this
-    check; nothing is executed.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return cores if df.rdd.getNumPartitions() < cores else None
+#: Session setting: the number of tasks that rows are dealt to before they are parsed or cleaned.
+PARSE_TASKS = "quillspark.parse.tasks"
+
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal ``df`` to the number of tasks that the session setting ``quillspark.parse.tasks`` names.
 
-def spread(df: DataFrame, tasks: int | None) -> DataFrame:
-    """Round-robin ``df`` over ``tasks`` partitions, or leave it as it is when None."""
-    return df if tasks is None else df.repartition(tasks)
+    Rows stay in their scan's splits if it is unset, which is right for inputs of many splits. Set it
+    where a table is one or two files, whose rows would all be parsed in as many tasks.
+    """
+    tasks = df.sparkSession.conf.get(PARSE_TASKS, None)
+    return df if tasks is None else df.repartition(int(tasks))

@@ -69,17 +69,24 @@ def test_scans_are_pruned_and_filtered(spark, sf001):
     assert "description" not in active and "retailer_site_links" not in active
 
 
-def test_spread_only_for_small_inputs(spark, tmp_path):
-    from quillspark.tables import small_input_parallelism, spread
-
-    cores = spark.sparkContext.defaultParallelism
-    many = str(tmp_path / "many")
-    spark.range(10_000).repartition(cores * 4).write.parquet(many)
-    big = spark.read.parquet(many)
-    assert small_input_parallelism(big) is None
-    assert "RoundRobinPartitioning" not in plan_of(spread(big, small_input_parallelism(big)))
-    one = str(tmp_path / "one")
-    spark.range(10).coalesce(1).write.parquet(one)
-    small = spark.read.parquet(one)
-    assert small_input_parallelism(small) == cores
-    assert "RoundRobinPartitioning" in plan_of(spread(small, small_input_parallelism(small)))
+def test_rows_are_dealt_out_only_on_request(spark):
+    from quillspark.tables import PARSE_TASKS, spread
+
+    rows = spark.range(10)
+    assert "RoundRobinPartitioning" not in plan_of(spread(rows))
+    spark.conf.set(PARSE_TASKS, "3")
+    try:
+        assert "RoundRobinPartitioning(3)" in plan_of(spread(rows))
+    finally:
+        spark.conf.unset(PARSE_TASKS)
+
+
+def test_traffic_files_are_chosen_before_parsing(spark, sf001):
+    from quillspark.plans import traffic
+
+    rows = traffic.traffic_monthly(spark, sf001).select("date", "total_gv_pct")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    # In a printed plan, a step stands above its inputs: records are split above the join with the files.
+    split = next(i for i, line in enumerate(plan.splitlines()) if "regexp_extract_all(concat(,, record" in line)
+    assert any("Join Inner" in line and "landed_at" in line for line in plan.splitlines()[split:])
+    assert "change_gv_last_year" not in plan.splitlines()[0]
