@@ -83,7 +83,9 @@ def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(raw) >= LENGTH:
                 rolling = Rolling(raw)
                 places, grams = anchors(rolling)
-                around = rolling.between(*surroundings(places, len(raw)))
+                low, high = surroundings(places, len(raw))
+                # With the distance, as in _strings_around: two places in a short text can both be surrounded by all of it.
+                around = mix(rolling.between(low, high) + (places - low).astype(np.uint64))
                 # The text's version and the place share a number, which orders like the pair.
                 spots = (np.int64(version) << 32) | places
                 rows.append((grams.view(np.int64), around.view(np.int64), np.full(len(spots), doc_id), spots))

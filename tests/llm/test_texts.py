@@ -90,6 +90,10 @@ def test_repeated_chunks_against_brute_force(docs, empty):
 def test_repeated_strings_against_brute_force(docs, empty, monkeypatch):
     from quillspark.llm import repeated_strings
 
+    # Made up: short texts that repeat a phrase, some without an earlier string of 100 bytes.
+    phrases = [(100 + i, ("Click here to subscribe now! " * 9)[i : i + n]) for i, n in enumerate((116, 100, 130, 176, 177, 210))]
+    phrases += [(200 + n, f"{n} bottles on the wall, " * 7) for n in (10, 11)] + [(300, "ab" * 70)]
+    docs = docs.select("doc_id", "text").unionByName(docs.sparkSession.createDataFrame(phrases, "doc_id long, text string"))
     want, seen = {}, set()
     for doc_id, text in sorted({(r.doc_id, r.text or "") for r in docs.collect()}, key=lambda r: (r[0] is not None, r[0])):
         raw, gone = text.encode(), set()
