@@ -1,9 +1,9 @@
-"""Removing repeated passages as content-defined chunks of lines.
+"""Removing repeated passages of lines.
 
-A text's lines are cut into chunks wherever a rolling hash over the hashes of neighbouring lines
-takes certain values. The cuts depend on nearby lines only, so a passage is cut alike in every
-document that holds it, however far it has shifted. A chunk of several lines that occurred before,
-in any document, is removed once its bytes are found equal to the first occurrence.
+A passage is two or more neighbouring lines, or one long line. Every two neighbouring lines and every long
+line are hashed, so a repeated passage of any length is found as a row of repeated pairs, wherever it
+stands in its document and whatever is around it. A pair or long line that occurred before, in any
+document, is removed once its text is found equal to the first occurrence.
 """
 
 from __future__ import annotations
@@ -14,74 +14,92 @@ from pyspark.sql import functions as F
 from quillspark.session import work_dir
 from quillspark.tables import read_table
 
+#: A line feed before a line that is not blank. Blank lines belong to the line before them.
+LINE_FEED = r"\n(?=[^\S\n]*+\S)"
+#: Lines of over 50 words, or over 300 characters in scripts without spaces, are passages of their own.
+LONG_LINE = r"^\s*+(?:\S++\s++){50}\S|^[\s\S]{301}"
 
-def line_chunks(text: Column, mean_lines: int = 3) -> Column:
-    """The text as an array of chunks, which joined by line feeds give the text again.
 
-    A chunk ends after a line if the hash over this and the previous line is a multiple of
-    ``mean_lines``, and at the text's end.
-    """
-    lines = F.split(text, "\n")
-    # Each line is paired with the one before it and marked "=" if a chunk starts there, else "-".
-    # A cut after line i falls between i and i + 1, so the marks are those of the line before.
-    ends = F.zip_with(
-        F.transform(lines, lambda line: F.xxhash64(line)),
-        F.concat(F.array(F.lit(0).cast("long")), F.transform(lines, lambda line: F.xxhash64(line))),
-        lambda this, before: F.pmod(F.xxhash64(before, this), F.lit(mean_lines)) == 0,
+def text_lines(text: Column) -> Column:
+    """The text's lines, each with the blank lines after it; joined by line feeds they give the text again."""
+    return F.split(text, LINE_FEED)
+
+
+def _compared(line: Column) -> Column:
+    return F.rtrim(line, F.lit(" \t\r\n\f\x0b"))
+
+
+def _passages(lines: Column) -> Column:
+    """For every line, the hashes of the passages that start there, with their number of lines."""
+    unit = lambda n, *parts: F.struct(F.lit(n).alias("size"), F.xxhash64(*parts).alias("hash"))
+    return F.zip_with(
+        lines,
+        F.slice(lines, F.lit(2), F.greatest(F.size(lines), F.lit(0))),
+        lambda line, after: F.array_compact(
+            F.array(F.when((line != "") & after.isNotNull(), unit(2, line, after)), F.when(line.rlike(LONG_LINE), unit(1, line)))
+        ),
     )
-    marked = F.zip_with(lines, F.concat(F.array(F.lit(False)), ends), lambda line, cut: F.concat(F.when(cut, "=").otherwise("-"), line))
-    # Past the last line, zip_with pads with nulls, which array_join skips.
-    joined = F.array_join(marked, "\n")
-    return F.transform(F.split(joined, "\n="), lambda chunk, i: F.replace(F.when(i == 0, F.substr(chunk, F.lit(2))).otherwise(chunk), F.lit("\n-"), F.lit("\n")))
 
 
-def remove_repeated_chunks(docs: DataFrame, mean_lines: int = 3) -> DataFrame:
-    """``docs(doc_id, text, ...)`` without the chunks of two or more lines seen before.
+def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
+    """``docs(doc_id, text, ...)`` without the passages seen before.
 
-    The first occurrence, by ``doc_id`` (null first) and place in the text, stays. ``text`` holds the
-    remaining chunks joined by line feeds; ``n_lines`` and ``n_removed`` count lines before and removed.
+    The first occurrence, by ``doc_id`` (null first) and place in the text, stays; passages are judged on the
+    input. Blank lines and blanks at a line's end do not count when lines are compared, and go with the line
+    before them. ``text`` holds the remaining lines; ``n_lines`` and ``n_removed`` count lines before and removed.
     All other columns are kept, but for columns of these two names, which are replaced. Null texts
-    stay null with 0 lines. Chunks of blank lines only stay. Rows that repeat both id and text count
-    as one document and are all kept alike.
+    stay null with 0 lines. Rows that repeat both id and text count as one document and are all kept alike.
     """
     work_dir(docs.sparkSession)
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_lines", "n_removed")]
-    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), line_chunks(F.col("text"), mean_lines).alias("chunks"))
-    chunks = (
-        texts.select(F.struct("doc_id", "version").alias("doc"), F.posexplode("chunks").alias("place", "chunk"))
-        .where(F.contains("chunk", F.lit("\n")) & F.col("chunk").rlike(r"\S"))
-        .withColumn("hash", F.xxhash64("chunk"))
-    )
-    occurrences = chunks.groupBy("hash").agg(F.min(F.struct("doc", "place")).alias("first"), F.max(F.struct("doc", "place")).alias("last"))
+    texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("version")).alias("doc"), "text")
+    lines = texts.select("doc", F.transform(text_lines(F.col("text")), _compared).alias("lines"))
+    passages = lines.select("doc", F.posexplode(_passages(F.col("lines"))).alias("place", "found")).select("doc", "place", F.inline("found"))
+    occurrences = passages.groupBy("hash").agg(F.min(F.struct("doc", "place")).alias("first"), F.max(F.struct("doc", "place")).alias("last"))
     repeated = occurrences.where(F.col("first") != F.col("last")).select("hash", "first").checkpoint()
-    held = chunks.join(repeated, "hash").withColumn("again", F.struct("doc", "place") != F.col("first")).drop("first").checkpoint()
-    originals = held.where("not again").groupBy("hash").agg(F.first("chunk").alias("original"))
-    again = (
-        held.where("again")
+    # An occurrence that shares a line with the first one is no repeat.
+    again = (F.col("doc") != F.col("first.doc")) | (F.col("place") >= F.col("first.place") + F.col("size"))
+    held = passages.join(repeated, "hash").withColumn("again", again).where("again or place = first.place")
+    wanted = held.groupBy("doc").agg(F.collect_set(F.struct("place", "size", "hash", "again")).alias("wanted"))
+
+    def with_rows(left: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+        named = rows.withColumns({"found_id": F.col("doc.doc_id"), "found_version": F.col("doc.version")}).drop("doc")
+        match = F.col("doc.doc_id").eqNullSafe(F.col("found_id")) & (F.col("doc.version") == F.col("found_version"))
+        return left.join(named, match, how).drop("found_id", "found_version")
+
+    passage = F.array_join(F.slice("lines", F.col("place") + 1, F.col("size")), "\n")
+    cut = with_rows(texts, wanted, "inner").select("doc", F.transform(text_lines(F.col("text")), _compared).alias("lines"), F.explode("wanted").alias("w"))
+    read = cut.select("doc", "lines", "w.*").select("doc", "place", "size", "hash", "again", passage.alias("passage")).checkpoint()
+    originals = read.where("not again").groupBy("hash").agg(F.first("passage").alias("original"))
+    gone = (
+        read.where("again")
         .join(originals, "hash")
-        .where(F.col("chunk") == F.col("original"))
+        .where(F.col("passage") == F.col("original"))
+        .select("doc", F.explode(F.sequence("place", F.col("place") + F.col("size") - 1)).alias("line"))
         .groupBy("doc")
-        .agg(F.collect_set("place").alias("places"))
-        .select(F.col("doc.doc_id").alias("removed_id"), F.col("doc.version").alias("removed_version"), "places")
+        .agg(F.array_sort(F.collect_set("line")).alias("gone"))
+    )
+    own = docs.select(F.struct(*others).alias("others") if others else F.lit(None).alias("others"), F.struct("doc_id", F.xxhash64("text").alias("version")).alias("doc"), "text")
+    split = with_rows(own, gone, "left").withColumn("lines", F.when(F.col("gone").isNotNull(), text_lines(F.col("text"))))
+    # What stays are the runs of lines between those that go.
+    between = F.zip_with(
+        F.concat(F.array(F.lit(-1)), "gone"), F.concat("gone", F.array(F.size("lines"))),
+        lambda before, after: F.slice(F.col("lines"), before + 2, after - before - 1),
     )
-    own = docs.select(F.struct(*others).alias("others") if others else F.lit(None).alias("others"), "doc_id", "text", F.xxhash64("text").alias("version"))
-    matched = own.join(again, F.col("doc_id").eqNullSafe(F.col("removed_id")) & (F.col("version") == F.col("removed_version")), "left")
-    split = matched.withColumn("chunks", F.when(F.col("places").isNotNull(), line_chunks(F.col("text"), mean_lines)))
-    left = F.filter("chunks", lambda _, i: ~F.array_contains("places", i))
     count = lambda text: F.coalesce(F.length(text) - F.length(F.translate(text, "\n", "")) + 1, F.lit(0))
-    result = split.withColumn("left", left).select(
-        "others", "doc_id", "text",
-        F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join("left", "\n")).alias("kept"),
-        F.when(F.size("left") == 0, F.lit(True)).otherwise(F.lit(False)).alias("emptied"),
+    result = split.withColumn("left", F.flatten(between)).select(
+        "others", "doc", "text",
+        F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join("left", "\n")).alias("kept"),
+        F.coalesce(F.size("left") == 0, F.lit(False)).alias("emptied"),
     )
-    lines, remaining = count(F.col("text")), F.when(F.col("emptied"), 0).otherwise(count(F.col("kept")))
+    n_lines, remaining = count(F.col("text")), F.when(F.col("emptied"), 0).otherwise(count(F.col("kept")))
     return result.select(
-        "doc_id", F.col("kept").alias("text"), *(F.col("others")[c].alias(c) for c in others),
-        lines.cast("long").alias("n_lines"), (lines - remaining).cast("long").alias("n_removed"),
+        F.col("doc.doc_id").alias("doc_id"), F.col("kept").alias("text"), *(F.col("others")[c].alias(c) for c in others),
+        n_lines.cast("long").alias("n_lines"), (n_lines - remaining).cast("long").alias("n_removed"),
     )
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without repeated chunks, and how many lines that removed."""
+    """Every document's text without repeated passages, and how many lines that removed."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_chunks(docs).select("doc_id", "n_lines", "n_removed", "text")

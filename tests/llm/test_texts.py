@@ -72,21 +72,43 @@ def test_bpe_equals_direct_coding(docs, empty):
         assert codec.decode(codec.encode(text)) == text.encode()
 
 
-def test_repeated_chunks_against_brute_force(docs, empty):
-    from quillspark.llm.line_chunks import line_chunks, remove_repeated_chunks
+def test_repeated_passages_against_brute_force(docs, empty):
+    from quillspark.llm.line_chunks import remove_repeated_chunks
 
-    cut = docs.dropDuplicates(["doc_id"]).select("doc_id", "text", line_chunks(F.col("text")).alias("chunks")).collect()
     got = {r.doc_id: r for r in remove_repeated_chunks(docs).collect()}
-    seen, removed = set(), 0
-    for r in sorted(cut, key=lambda r: (r.doc_id is not None, r.doc_id)):
-        assert r.text is None or "\n".join(r.chunks) == r.text
-        left = [c for c in r.chunks or [] if not ("\n" in c and c.strip() and (c in seen or seen.add(c)))]
-        assert got[r.doc_id].text == (None if r.text is None else "\n".join(left))
-        removed += got[r.doc_id].n_removed
+    seen, removed = {}, 0
+    for doc_id, text in sorted({(r.doc_id, r.text) for r in docs.collect()}, key=lambda r: (r[0] is not None, r[0])):
+        lines = re.split(r"\n(?=[^\S\n]*\S)", text or "")
+        plain, gone = [x.rstrip() for x in lines], set()
+        for i, line in enumerate(plain):
+            for size in (1, 2):
+                passage = tuple(plain[i : i + size])
+                if len(passage) == size and line and (size == 2 or len(line.split()) > 50 or len(line) > 300):
+                    first = seen.setdefault(passage, (doc_id, i))
+                    if first[0] != doc_id or i >= first[1] + size:
+                        gone.update(range(i, i + size))
+        assert got[doc_id].text == (None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone))
+        removed += got[doc_id].n_removed
     assert removed > 20
     assert remove_repeated_chunks(empty).count() == 0
 
 
+def test_planted_passages_are_removed(spark):
+    """Passages of 2 to 7 lines and a long line, made up for the test, at shifting places in different documents."""
+    from quillspark.llm.line_chunks import remove_repeated_chunks
+
+    passages = {n: [f"Line {i} of the notice with {n} lines." for i in range(n)] for n in range(2, 8)} | {1: [" ".join(f"word{i}" for i in range(51))]}
+    rows, want = [], {}
+    for n, passage in passages.items():
+        for copy in range(5):
+            own = [f"Own line {i} of text {copy} on {n}." for i in range(6)]
+            rows.append((10 * n + copy, "\n".join(own[:copy] + passage + own[copy:])))
+            want[10 * n + copy] = ("\n".join(own[:copy] + passage * (copy == 0) + own[copy:]), n * (copy > 0))
+    rows.append((100, "la\nla\nla"))
+    got = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == want | {100: ("la\nla\nla", 0)}
+
+
 def test_repeated_strings_against_brute_force(docs, empty, monkeypatch):
     from quillspark.llm import repeated_strings
 
