@@ -2,8 +2,10 @@
 
 A line's quote level is its number of leading ``>`` marks. Runs of lines at one level are
 passages. The passages that a reply quotes at level 1 are its parent's own passages, and those at
-level 2 are what the parent itself quoted. Passages are normalised and hashed, so the parent is
-found by joins on hashes, and conversations by following parents to the first message.
+level 2 are what the parent itself quoted. As replies often quote only a part, or answer between the
+quoted parts, passages are also split into paragraphs, lines and sentences. All are normalised and hashed, so
+possible parents are found by joins on hashes. The one with the most quoted text is the parent, and
+conversations are found by following parents to the first message.
 """
 
 from __future__ import annotations
@@ -17,6 +19,10 @@ QUOTE_MARKS = r"^(?:>[ \t]?)+"
 #: The line that mail programs put above a quote.
 ATTRIBUTION = r"(?m)^On [^\n]{1,300} wrote:[ \t]*\n(?=>)"
 GAP = "\u0000"
+SENTENCE_END = r"(?<=[.!?])\s+|(?<=[。！？])"
+#: Share of the quoted text that a parent must hold if it holds no quoted passage whole. A common line like a
+#: greeting alone links nothing.
+LEAST_SHARE = 0.5
 
 
 def passages(lines: Column, level: int) -> Column:
@@ -32,6 +38,26 @@ def passage_hash(passage: Column) -> Column:
     return F.xxhash64(F.regexp_replace(F.lower(passage), r"\s+", " "))
 
 
+def pieces(runs: Column) -> Column:
+    """The passages ``runs`` as ``kind``, ``hash`` and ``length`` of their pieces.
+
+    Kinds 0 to 3 are passages, paragraphs, lines and sentences. Kind 4, without a length, is all of the text and
+    every two neighbouring sentences, which tell apart messages that share single sentences.
+    """
+    split = lambda texts, pattern: F.flatten(F.transform(texts, lambda text: F.split(text, pattern)))
+    paragraphs = split(runs, r"\n\s*\n")
+    sentences = split(paragraphs, SENTENCE_END)
+    pairs = F.zip_with(sentences, F.slice(sentences, F.lit(2), F.size(sentences)), lambda a, b: F.concat(a, F.lit(" "), b))
+    kinds = [runs, paragraphs, split(runs, "\n"), sentences, F.concat(F.array(F.array_join(runs, " ")), pairs)]
+
+    def hashed(kind: int, texts: Column) -> Column:
+        plain = F.filter(F.transform(texts, lambda text: F.trim(text, F.lit(" \t\r\n"))), lambda text: text != "")
+        length = lambda text: F.length(F.regexp_replace(text, r"\s+", "")) if kind < 4 else F.lit(0)
+        return F.transform(plain, lambda text: F.struct(F.lit(kind).alias("kind"), passage_hash(text).alias("hash"), length(text).alias("length")))
+
+    return F.concat(*(hashed(*kind) for kind in enumerate(kinds)))
+
+
 def first_messages(parents: DataFrame) -> DataFrame:
     """Follow ``parents(message_id, parent_id)`` to the first message and count the steps.
 
@@ -52,8 +78,9 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     (replies before it), ``message_id``, ``parent_id``, ``role`` and ``text`` without quotes. Ordering a
     conversation by ``depth``, ``sent`` and ``message_id`` puts every reply after its parent.
 
-    A parent must have been sent earlier. If several messages hold the quoted passage, those that
-    quoted the same passages themselves come first, then the earliest, then the smallest id.
+    A parent must have been sent earlier, and hold a quoted passage whole or half of the quoted text in
+    paragraphs, lines or sentences. Of several such messages, the one with the most quoted text is the parent; of
+    equal ones, those that quoted the same passages themselves come first, then the earliest, then the smallest id.
     Messages without a quote, or whose quotes match nothing, start a conversation; so do null and
     empty texts, which give an empty text. Rows with a null id are left out; of rows that repeat
     an id, the one with the smallest ``sent``, role and text counts. Other columns are ignored.
@@ -65,26 +92,34 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     levels = [passages(F.col("lines"), level).alias(f"level_{level}") for level in range(3)]
     parsed = unique.withColumn("lines", F.split(plain, "\n")).select("message_id", "sent", "role", *levels).checkpoint()
 
-    known = parsed.select(
-        "message_id", "sent", F.explode("level_0").alias("passage"), F.transform("level_1", passage_hash).alias("context")
-    ).select(passage_hash(F.col("passage")).alias("passage"), F.xxhash64("context").alias("context"), F.struct("sent", "message_id").alias("origin"))
-    by_context = known.groupBy("passage", "context").agg(F.min("origin").alias("same_context"))
-    by_passage = by_context.groupBy("passage").agg(F.min("same_context").alias("any_context"))
-    quoted = parsed.select(
-        "message_id", "sent", F.explode("level_1").alias("passage"), F.transform("level_2", passage_hash).alias("context")
-    ).select("message_id", "sent", passage_hash(F.col("passage")).alias("passage"), F.xxhash64("context").alias("context"))
-
-    earlier = lambda origin: F.when(F.col(f"{origin}.sent") < F.col("sent"), F.col(origin))
+    context = lambda level: F.xxhash64(F.transform(level, passage_hash)).alias("context")
+    known = parsed.select("message_id", "sent", context("level_1"), F.explode(F.array_distinct(pieces(F.col("level_0"))["hash"])).alias("hash")).checkpoint()
+    by_context = known.groupBy("hash", "context").agg(F.min(F.struct("sent", "message_id")).alias("same_context"))
+    by_hash = by_context.groupBy("hash").agg(F.min("same_context").alias("any_context"))
+    quoted = parsed.select("message_id", "sent", context("level_2"), F.inline(pieces(F.col("level_1")))).checkpoint()
+
+    # The earliest messages with each piece are the possible parents; then all their text is compared.
+    possible = (
+        quoted.join(by_hash, "hash")
+        .join(by_context, ["hash", "context"], "left")
+        .select("message_id", "sent", F.explode(F.array("same_context", "any_context")).alias("origin"))
+        .where(F.col("origin.sent") < F.col("sent"))
+        .select("message_id", F.col("origin.message_id").alias("parent_id"))
+        .distinct()
+    )
+    held = known.select(F.col("message_id").alias("parent_id"), F.col("sent").alias("parent_sent"), F.col("context").alias("parent_context"), "hash")
+    of_kind = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("length")).otherwise(0))
+    total = quoted.groupBy("message_id").agg(of_kind(0).alias("total"))
     linked = (
-        quoted.join(by_passage, "passage")
-        .join(by_context, ["passage", "context"], "left")
-        .withColumn("sure", earlier("same_context"))
-        .withColumn("origin", F.coalesce("sure", earlier("any_context")))
-        .where(F.col("origin").isNotNull())
+        quoted.join(possible, "message_id")
+        .join(held, ["parent_id", "hash"])
+        .groupBy("message_id", "parent_id", "parent_sent", (F.col("context") != F.col("parent_context")).alias("other_context"))
+        .agg(of_kind(0).alias("whole"), F.greatest(*map(of_kind, range(4))).alias("matched"))
+        .join(total, "message_id")
+        .where((F.col("whole") > 0) | (F.col("matched") >= LEAST_SHARE * F.col("total")))
         .groupBy("message_id")
-        # Of several quoted messages, the latest is answered.
-        .agg(F.max(F.struct(F.col("sure").isNotNull(), "origin")).alias("best"))
-        .select("message_id", F.col("best.origin.message_id").alias("parent_id"))
+        .agg(F.min(F.struct(-F.col("matched"), "other_context", "parent_sent", "parent_id")).alias("best"))
+        .select("message_id", F.col("best.parent_id").alias("parent_id"))
     )
     replies = parsed.join(linked, "message_id", "left").select("message_id", "parent_id", "role", "sent", F.array_join("level_0", "\n").alias("text"))
     firsts = first_messages(replies.select("message_id", "parent_id"))

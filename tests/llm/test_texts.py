@@ -202,6 +202,23 @@ def test_quotations_are_linked(spark):
     assert link_quotations(spark.createDataFrame([], "message_id string, sent int, role string, text string")).count() == 0
 
 
+def test_partial_quotations_are_linked(spark):
+    """Trimmed quotes and answers between quoted parts. The messages are made up for the test."""
+    from quillspark.llm.quotation import link_quotations
+
+    first = "Hello Ann,\n\nthe boxes came today. Two are wet.\nWho pays?\n\nShall I send them back?\n\nThanks"
+    rows = [
+        ("a", 1, first), ("b", 2, "Hello Ann,\n\nlunch at noon?\n\nThanks"),
+        ("paragraph", 3, "Yes.\n> Shall I send them back?"), ("sentence", 4, "Oh no!\n> Two are wet."),
+        ("between", 5, "> the boxes came today. Two are wet.\n> Who pays?\n\nWe do.\n\n> Shall I send them back?\n\nPlease."),
+        ("two of them", 6, "> Who pays?\n>\n> Shall I send them back?\nNo idea."), ("most", 7, "> Hello Ann,\n>\n> lunch at noon?\nSure."),
+        ("unknown", 8, "> This was never sent to anybody here.\n>\n> Thanks\nHm."),
+    ]
+    found = link_quotations(spark.createDataFrame([(i, t, "user", x) for i, t, x in rows], "message_id string, sent int, role string, text string"))
+    got = {r.message_id: r.parent_id for r in found.collect()}
+    assert got == {"a": None, "b": None, "paragraph": "a", "sentence": "a", "between": "a", "two of them": "a", "most": "b", "unknown": None}
+
+
 def test_vector_search_against_brute_force(spark):
     from quillspark.llm.vector_search import top_k
 
