@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,6 +145,40 @@ def test_near_duplicates_against_brute_force(docs, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_candidates_are_found_at_deep_levels(spark, monkeypatch):
+    """Pairs at the threshold among sets that share a template, with buckets so small that paths are long."""
+    from quillspark.llm import jaccard_join
+
+    monkeypatch.setattr(jaccard_join, "BUCKET_ROWS", 4)
+    pick, sets = random.Random(4), []
+    for pair in range(150):
+        first = [0 if pick.random() < 0.5 else 1000 * pair + i + 1 for i in range(64)]
+        changed = set(pick.sample(range(64), 13))
+        sets += [(2 * pair, first), (2 * pair + 1, [-1000 * pair - i - 1 if i in changed else t for i, t in enumerate(first)])]
+    links = jaccard_join.candidate_links(spark.createDataFrame(sets, "node long, tokens array<int>"), 0.8, 1e-4).collect()
+    assert {min(r) // 2 for r in links if min(r) // 2 == max(r) // 2} == set(range(150))
+
+
+def test_runs_follow_the_depth_reached(docs, monkeypatch):
+    """Simulated pairs at the threshold are still found when paths are 11 levels long."""
+    from quillspark.llm import jaccard_join
+
+    asked = []
+    monkeypatch.setattr(jaccard_join, "chosen_paths", lambda sets, threshold, first, last: asked.append(last) or ([docs.select("doc_id")], 11))
+    jaccard_join.candidate_links(docs, 0.8, 1e-4)
+    draw = np.random.default_rng(1)
+    share = draw.binomial(64, 0.8, 20000)
+    share = share[share >= 0.6 * 64, None] / 64
+
+    def missed(runs: int) -> float:
+        together = np.ones((len(share), runs), dtype=int)
+        for _ in range(11):
+            together = draw.binomial(together + draw.binomial(together, 0.25), share)
+        return (together.sum(axis=1) == 0).mean()
+
+    assert missed(19) > 5e-3 and missed(asked[-1]) < 5e-4
+
+
 def test_languages_are_learned(spark, docs, empty):
     from quillspark.llm.language_id import identify, learn
 
