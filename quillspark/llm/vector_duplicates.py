@@ -27,7 +27,7 @@ from quillspark.tables import read_table
 #: Vectors of one label that a bucket holds on average at most, but for groups of near copies.
 BUCKET_ROWS = 512
 #: Buckets that a vector probes in each table, besides its own.
-PROBES = 1
+PROBES = 2
 #: Vectors that are compared in one step, and from which on a bucket counts as crowded.
 BLOCK_ROWS = 2048
 #: Centres drawn in a crowded bucket, on average.
