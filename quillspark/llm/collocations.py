@@ -29,8 +29,10 @@ from quillspark.session import work_dir
 from quillspark.tables import read_table
 
 #: Bytes of text that a shard holds, and rows that are added to it at once.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 ROWS_AT_ONCE = 256
+#: Phrases that are passed on at once.
+PHRASES_AT_ONCE = 1 << 16
 #: 64-bit words of the filter of frequent phrases: 8 MB.
 FILTER_WORDS = 1 << 20
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -97,7 +99,7 @@ def read_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     letters, starts = raw[solid], starts[solid]
     offsets = np.append(np.flatnonzero(starts), len(letters)).astype(np.int64)
     words = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
-    numbers = words.indices.to_numpy().astype(np.int64) + 1
+    numbers = words.indices.to_numpy() + np.int32(1)
     numbers[KINDS[letters[offsets[:-1]]] == 2] = 0
     return numbers, words.dictionary
 
@@ -124,18 +126,20 @@ def phrase_counts(numbers: np.ndarray, names: np.ndarray, size: int, bits: np.nd
     if size > 2:
         rank = numbers
         for _ in range(size - 2):
-            key = numbers * (int(rank.max(initial=0)) + 1) + np.append(rank[1:], 0)
+            key = numbers * (np.int64(rank.max(initial=0)) + 1) + np.append(rank[1:], 0)
             order = np.argsort(key, kind="stable")
             rank = np.empty_like(key)
             rank[order] = np.cumsum(np.diff(key[order], prepend=key[order[:1]]) != 0)
+            del key
     before = numbers[order - 1]
-    by_word = np.argsort(before, kind="stable") if size > 1 else None
-    first, counts = np.unique(numbers[order], return_counts=True)
+    del order
+    by_word = np.argsort(before, kind="stable").astype(np.int32) if size > 1 else None
+    first, counts = np.unique(numbers, return_counts=True)
     phrases, full, head = first[:, None], np.append(np.uint64(0), names)[first], np.zeros(len(first), dtype=np.uint64)
     kept = first > 0
     for length in range(1, size):
         kept &= passes(bits, full)
-        interval = np.repeat(np.where(kept, np.arange(len(counts)), -1), counts)
+        interval = np.repeat(np.where(kept, np.arange(len(counts), dtype=np.int32), np.int32(-1)), counts)
         # Rows in the order of the word before them: the next intervals are runs of one word and one old interval.
         word, old = before[by_word], interval[by_word]
         edges = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (old[1:] != old[:-1])))
@@ -163,7 +167,9 @@ def count_phrases(texts: DataFrame, size: int, bits: np.ndarray | None = None) -
             text = pc.binary_join_element_wise(*columns, pa.scalar(" ", pa.large_string())).cast(pa.string()) if len(counts) else pa.array([], pa.string())
             if size == 1:
                 text, counts = pa.concat_arrays([text, pa.array([""])]), np.append(counts, counts.sum())
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(text), pa.string()), text, pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
+            for low in range(0, len(text), PHRASES_AT_ONCE):
+                some = text[low : low + PHRASES_AT_ONCE]
+                yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang, pa.string()), len(some)), some, pa.array(counts[low : low + len(some)], pa.int64())], ["lang", "phrase", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, held = [], 0
