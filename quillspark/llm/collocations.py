@@ -29,7 +29,7 @@ from quillspark.session import work_dir
 from quillspark.tables import read_table
 
 #: Bytes of text that a shard holds, and rows that are added to it at once.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 ROWS_AT_ONCE = 256
 #: Phrases that are passed on at once.
 PHRASES_AT_ONCE = 1 << 16
@@ -202,9 +202,9 @@ def _filter_place(phrases: pd.Series) -> pd.Series:
 def filter_of(phrases: DataFrame, bits: np.ndarray) -> np.ndarray:
     """``bits`` with the bits of these phrases set; Spark returns at most ``FILTER_WORDS`` rows."""
     places = phrases.select(_filter_place("phrase").alias("place"))
-    words = places.groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toPandas()
+    words = places.groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toArrow()
     bits = bits.copy()
-    bits[words["word"].to_numpy(dtype=np.int64)] |= words["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+    bits[words["word"].to_numpy()] |= words["bits"].to_numpy().view(np.uint64)
     return bits
 
 
