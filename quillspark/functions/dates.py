@@ -11,24 +11,24 @@ SERIAL_EPOCH = "1899-12-30"
 
 def us_date(text: Column) -> Column:
     """``m/d/yyyy`` with one- or two-digit month and day -> date; invalid dates -> null."""
-    return F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(text, "M/d/yyyy"))
+    return F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), F.try_to_date(text, "M/d/yyyy"))
 
 
 def us_short_date(text: Column) -> Column:
     """``m/d/yy`` where yy means 20yy -> date; invalid dates -> null."""
     parts = F.regexp_extract_all(text, F.lit(r"([0-9]+)"), 1)
     iso = F.concat(F.lit("20"), parts[2], F.lit("-"), parts[0], F.lit("-"), parts[1])
-    return F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$"), F.try_to_date(iso, "yyyy-M-d"))
+    return F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}\z"), F.try_to_date(iso, "yyyy-M-d"))
 
 
 def iso_date(text: Column) -> Column:
     """``yyyy-mm-dd`` -> date; invalid dates -> null."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def serial_date(text: Column) -> Column:
     """Spreadsheet serial day count (days since 1899-12-30) -> date."""
-    days = F.when(text.rlike(r"^[0-9]{1,6}$"), text.try_cast("int"))
+    days = F.when(text.rlike(r"^[0-9]{1,6}\z"), text.try_cast("int"))
     return F.date_add(F.lit(SERIAL_EPOCH).cast("date"), days)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # local@domain: one '@', no white space, a non-empty local part and a dot inside the domain.
-VALID_EMAIL = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+VALID_EMAIL = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 
 def normalize_email(email: Column) -> Column:

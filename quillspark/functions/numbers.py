@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 # A metric is an optional minus sign and digits with at most one decimal point, possibly
 # led or trailed by characters other than digits, '-' and '.' (such as '%', '<' or '(').
 LENIENT_CELL = r"^[^0-9.\-]*+(-?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++))[^0-9.\-]*+$"
+# These patterns end with \z, as $ would also match before a final line feed.
 # A plain decimal: optional minus, digits, optional point followed by digits.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A plain integer: optional minus and digits.
-PLAIN_INTEGER = r"^-?[0-9]+$"
+PLAIN_INTEGER = r"^-?[0-9]+\z"
 
 
 def lenient_number(text: Column) -> Column:
@@ -47,10 +48,10 @@ def currency(text: Column, precision: int = 10, scale: int = 2) -> Column:
 def trimmed_id(text: Column) -> Column:
     """Identifier text trimmed of white space, as bigint when it is all digits."""
     t = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
 
 
 def optional_int(text: Column) -> Column:
     """Integer text or an integer-valued decimal (``3.0``) -> bigint; null, '' or other -> null."""
-    d = F.when(text.rlike(r"^-?[0-9]+(\.[0-9]*)?$"), text.try_cast("decimal(38,9)"))
+    d = F.when(text.rlike(r"^-?[0-9]+(\.[0-9]*)?\z"), text.try_cast("decimal(38,9)"))
     return F.when(d == F.floor(d), d.try_cast("bigint"))

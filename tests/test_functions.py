@@ -143,3 +143,12 @@ def test_month_starts_example(spark):
     got = [r.date for r in missing_months(spark, loaded, "2018-01-01", "2018-05-01").orderBy("date").collect()]
     assert got == [dt.date(2018, 1, 1), dt.date(2018, 3, 1), dt.date(2018, 4, 1)]
     assert missing_months(spark, loaded, "2018-05-01", "2018-05-20").count() == 0
+
+
+def test_a_final_line_feed_is_other_text(spark):
+    for parse, text in (
+        (numbers.plain_decimal, "12"), (numbers.plain_integer, "12"), (numbers.currency, "$12.50"), (numbers.optional_int, "3.0"),
+        (dates.us_date, "1/2/2020"), (dates.us_short_date, "1/2/20"), (dates.iso_date, "2020-01-02"), (dates.serial_date, "43500"),
+    ):
+        assert one(spark, parse, text) is not None
+        assert one(spark, parse, text + "\n") is None

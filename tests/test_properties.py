@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -80,4 +81,8 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
             )
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    assert results[0] == results[1]
+    # Shares are sums of doubles, whose last digit depends on the order of adding.
+    for first, second in zip(*results):
+        assert len(first) == len(second)
+        for a, b in zip(first, second):
+            assert a == pytest.approx(b) if isinstance(a[-1], float) else a == b

@@ -56,16 +56,94 @@ def test_staged_swap_keeps_old_table_on_failure(spark):
     assert [r.x for r in spark.table("swap_probe").collect()] == [7]
 
 
-def test_killed_swap_is_recovered(spark):
+def test_a_load_killed_at_any_step_keeps_the_old_rows(spark, monkeypatch):
+    from quillspark.sinks import tables
+
+    rows = lambda x: spark.createDataFrame([(x,)], "x int")
+    tables.staged_swap(spark, rows(1), "kill_probe")
+    run = type(spark).sql
+    for step in range(10):
+        steps = iter(range(step))
+
+        def killed(session, query, *args, **kwargs):
+            # The run ends before this statement.
+            if next(steps, None) is None:
+                raise KeyboardInterrupt
+            return run(session, query, *args, **kwargs)
+
+        monkeypatch.setattr(type(spark), "sql", killed)
+        try:
+            tables.staged_swap(spark, rows(2), "kill_probe")
+            break
+        except KeyboardInterrupt:
+            assert [r.x for r in spark.table("kill_probe").collect()] == [1]
+        finally:
+            monkeypatch.setattr(type(spark), "sql", run)
+    assert step >= 1 and [r.x for r in spark.table("kill_probe").collect()] == [2]
+
+
+def test_readers_never_miss_the_table(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
     from quillspark.sinks.tables import staged_swap
 
-    staged_swap(spark, spark.createDataFrame([(1,)], "x int"), "kill_probe")
-    # What a kill between the two renames leaves behind.
-    spark.sql("ALTER TABLE kill_probe RENAME TO kill_probe__previous")
-    bad = spark.range(3).select(F.assert_true(F.col("id") < 1).alias("x"))
+    staged_swap(spark, spark.range(5), "read_probe")
+
+    def reload():
+        for _ in range(6):
+            staged_swap(spark, spark.range(5), "read_probe")
+
+    with ThreadPoolExecutor(1) as pool:
+        loads, reads = pool.submit(reload), 0
+        while not loads.done() or reads < 5:
+            assert spark.table("read_probe").count() == 5
+            reads += 1
+        loads.result()
+
+
+def test_other_columns_are_refused(spark):
+    from quillspark.sinks.tables import staged_swap
+
+    staged_swap(spark, spark.range(2), "layout_probe")
+    with pytest.raises(ValueError):
+        staged_swap(spark, spark.range(2).select(F.col("id").cast("string")), "layout_probe")
+    assert spark.table("layout_probe").count() == 2
+
+
+def test_two_targets_change_together(spark):
+    from quillspark.sinks.tables import dual_publish
+
+    row = lambda x: spark.createDataFrame([(x,)], "x string")
+    dual_publish(spark, row("a"), [("first_probe", True), ("second_probe", False)])
+    # The second target is made a view for the test, which has no location to change.
+    spark.sql("DROP TABLE second_probe")
+    spark.sql("CREATE VIEW second_probe AS SELECT 'a' AS x")
     with pytest.raises(Exception):
-        staged_swap(spark, bad, "kill_probe")
-    assert [r.x for r in spark.table("kill_probe").collect()] == [1]
+        dual_publish(spark, row("b"), [("first_probe", True), ("second_probe", False)])
+    assert [r.x for t in ("first_probe", "second_probe") for r in spark.table(t).collect()] == ["a", "a"]
+    spark.sql("DROP VIEW second_probe")
+    dual_publish(spark, row("b"), [("first_probe", True), ("second_probe", False)])
+    assert [r.x for t in ("first_probe", "second_probe") for r in spark.table(t).collect()] == ["b", "b"]
+
+
+def test_half_written_months_are_completed(spark, tmp_path, monkeypatch):
+    from quillspark.sinks import tables
+
+    target, jan, feb = str(tmp_path / "monthly"), dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    rows = spark.createDataFrame([(jan, "a"), (jan, "b"), (feb, "c")], "date date, asin string")
+
+    def half(df, path, key):
+        df.where("asin <> 'b'").write.partitionBy(key).parquet(path)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "write_dated", half)
+        with pytest.raises(KeyboardInterrupt):
+            tables.append_new_partitions(spark, rows, target)
+    assert tables.append_new_partitions(spark, rows, target) == 2
+    assert tables.append_new_partitions(spark, rows, target) == 0
+    assert sorted(r.asin for r in spark.read.parquet(target).collect()) == ["a", "b", "c"]
+    assert {r.date: r.rows for r in tables.finished_loads(spark, target).collect()} == {jan: 2, feb: 1}
 
 
 def test_reload_keeps_the_table_definition(spark):
