@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field after a comma: either a quoted run (doubled quotes allowed, commas and line feeds
-# inside) or an unquoted run without commas. Possessive quantifiers keep matching linear and
-# free of deep backtracking on long quoted cells.
-CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# One field after a comma: commas and line feeds after an odd number of quotes belong to it.
+# Possessive quantifiers keep matching linear and free of deep backtracking on long quoted cells.
+CSV_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 
 
 def unquote(cell: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Graph operators over edge DataFrames: connected components and pointer walks.
+"""Graph operators over edge DataFrames: connected components and walks along links.
 
 Both run as a short loop of DataFrame rounds on the cluster. Each round cuts its lineage
 with a reliable ``checkpoint()`` into the shared checkpoint folder, so a lost executor
@@ -66,52 +66,77 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     )
 
 
+def _double(jumps: DataFrame, ahead: DataFrame) -> DataFrame:
+    """Let every jump go on with the jump of the node it reaches, if that has one."""
+    ahead = ahead.select(F.col("node").alias("to"), F.col("to").alias("next"), F.col("steps").alias("more"), F.col("ended").alias("next_ended"))
+    return jumps.join(ahead, "to", "left").select(
+        "node", F.coalesce("next", "to").alias("to"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
+        F.coalesce("next_ended", F.lit(True)).alias("ended"),
+    )
+
+
+def walk_to_ends(links: DataFrame) -> DataFrame:
+    """Follow ``links(node, to)``, one for each node, to the first node that has none.
+
+    Jumps double in length each round, so a walk of n links takes about log2(n) rounds. Returns ``node``, ``to``,
+    ``steps`` and ``ended``, which is false for nodes that lead to a cycle. No walk is left behind when a round
+    ends none: a longer walk passes through nodes with shorter ones.
+    """
+    jumps, before = links.select("node", "to", F.lit(1).alias("steps"), F.lit(False).alias("ended")), 0
+    while True:
+        ended = jumps.where("ended")
+        jumps = ended.unionByName(_double(jumps.where("not ended"), jumps)).checkpoint()
+        n, n_ended = jumps.agg(F.count(F.lit(1)), F.count_if("ended")).first()
+        if n_ended in (before, n):
+            return jumps
+        before = n_ended
+
+
+def steps_into_cycles(links: DataFrame, jumps: DataFrame) -> DataFrame:
+    """``node`` and ``steps`` until a walk repeats a node, for ``links(node, to)`` that all lead to cycles.
+
+    ``jumps`` are equally long walks from the same nodes. They are doubled until they reach no fewer nodes than
+    before; those nodes are the cycles.
+    """
+    reached = jumps.select("to").distinct().count()
+    while True:
+        jumps = _double(jumps, jumps).checkpoint()
+        cycles = jumps.select(F.col("to").alias("node")).distinct()
+        n = cycles.count()
+        if n == reached:
+            break
+        reached = n
+    on_cycle = links.join(cycles, "node", "left_semi")
+    labels = connected_components(on_cycle, "node", "to").checkpoint()
+    lengths = labels.join(labels.groupBy("component").agg(F.count(F.lit(1)).alias("length")), "component").select("node", "length")
+    tails = walk_to_ends(links.join(cycles, "node", "left_anti"))
+    into = tails.join(lengths.withColumnRenamed("node", "to"), "to").select("node", (F.col("steps") + F.col("length")).alias("steps"))
+    return lengths.select("node", F.col("length").alias("steps")).unionByName(into)
+
+
 def follow_single_links(starts: DataFrame, links: DataFrame) -> DataFrame:
     """Walk each start node along its unique outgoing link until the walk stops.
 
     ``starts(node)``; ``links(src, dst)`` distinct. A walk stops with status ``ok`` at a
     node without links (resolved to it), ``ambiguous`` at a node with two or more links,
     or ``cycle`` when it steps onto a node it already visited. ``steps`` counts the links
-    followed. Only unfinished walks take part in each round; each walk carries the nodes
-    it has visited, which is as long as the chain itself.
+    followed, that step included.
     """
-    spark = starts.sparkSession
-    work_dir(spark)
-    out_deg = links.groupBy(F.col("src").alias("cur")).agg(
-        F.count(F.lit(1)).alias("n_out"), F.first("dst").alias("next")
+    work_dir(starts.sparkSession)
+    targets = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("n_out"), F.first("dst").alias("to")).checkpoint()
+    single = targets.where("n_out = 1").select("node", "to")
+    walks = walk_to_ends(single)
+    walked = starts.join(walks, "node", "left")
+    found = walked.where("ended is null or ended").select("node", F.coalesce("to", "node").alias("end"), F.coalesce("steps", F.lit(0)).alias("steps"))
+    forks = targets.where("n_out > 1").select(F.col("node").alias("end"), F.lit(True).alias("fork"))
+    fork = F.col("fork").isNotNull()
+    result = found.join(forks, "end", "left").select(
+        "node", F.when(~fork, F.col("end")).alias("resolved"), F.when(fork, "ambiguous").otherwise("ok").alias("status"), F.col("steps").cast("int").alias("steps")
     )
-    active = starts.select(
-        F.col("node").alias("start"),
-        F.col("node").alias("cur"),
-        F.lit(0).alias("steps"),
-        F.array(F.col("node")).alias("seen"),
-    ).checkpoint()
-    finished = [
-        starts.limit(0).select("node", F.col("node").alias("resolved"), F.lit("ok").alias("status"), F.lit(0).alias("steps"))
-    ]
-    while active.limit(1).count() > 0:
-        step = active.join(out_deg, "cur", "left")
-        step = step.withColumn(
-            "status",
-            F.when(F.col("n_out").isNull(), F.lit("ok"))
-            .when(F.col("n_out") >= 2, F.lit("ambiguous"))
-            .when(F.array_contains(F.col("seen"), F.col("next")), F.lit("cycle")),
-        ).checkpoint()
-        done = step.where(F.col("status").isNotNull()).select(
-            F.col("start").alias("node"),
-            F.when(F.col("status") == "ok", F.col("cur")).alias("resolved"),
-            "status",
-            (F.col("steps") + F.when(F.col("status") == "cycle", 1).otherwise(0)).cast("int").alias("steps"),
-        )
-        finished.append(done)
-        # A filter of the checkpointed step, so its lineage is already one round deep.
-        active = step.where(F.col("status").isNull()).select(
-            "start",
-            F.col("next").alias("cur"),
-            (F.col("steps") + 1).alias("steps"),
-            F.array_append(F.col("seen"), F.col("next")).alias("seen"),
-        )
-    result = finished[0]
-    for d in finished[1:]:
-        result = result.unionByName(d)
-    return result
+    endless = walks.where("not ended")
+    if endless.isEmpty():
+        return result
+    cycles = steps_into_cycles(single.join(endless, "node", "left_semi"), endless)
+    return result.unionByName(starts.join(cycles, "node").select(
+        "node", F.lit(None).cast(starts.schema["node"].dataType).alias("resolved"), F.lit("cycle").alias("status"), F.col("steps").cast("int").alias("steps")
+    ))

@@ -6,20 +6,20 @@ earlier tier always wins:
 
 1. ISBN tier: ISBN token -> active crosswalk pair.
 2. Between tiers, candidates are reduced to the first row per campaign, title, author,
-   featured date, cost and work ISBN. This leaves one unresolved row per campaign, so
-   only its first ASIN reaches the next tier.
-3. ASIN tier: the title links feed's ASIN -> work pairs, for unresolved rows only.
+   featured date, cost and work ISBN. This leaves one unresolved row per campaign.
+3. ASIN tier: the title links feed's ASIN -> work pairs. Of the row's ASIN list, the first
+   one that the feed knows counts.
 4. Title tier: the pricing table's exact title -> work pairs, for rows still unresolved;
    a shared title can match several works.
 
 Reductions are ``min_by`` aggregates on the ordinal, so a campaign with a very long ISBN
-list is reduced map-side rather than in one task. Only unresolved rows are joined to the
-later lookups.
+list is reduced map-side rather than in one task. Each tier is one join, whose key is null for rows
+that are already resolved.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.functions.text import strip_formula_quotes
@@ -49,48 +49,43 @@ def keep_first(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.min_by(F.struct(*others), F.col("ordinal")).alias("r")).select(*keys, "r.*")
 
 
-def first_known_asin(cands: DataFrame, asin_pairs: DataFrame) -> DataFrame:
-    """``ordinal`` and the first ASIN of the candidate's list that the feed knows; no row if it knows none."""
-    tokens = cands.select("ordinal", F.posexplode(F.split("asins", ",")).alias("place", "asin_token"))
-    known = tokens.join(asin_pairs, tokens.asin_token == asin_pairs.lk_asin, "left_semi")
-    return known.groupBy("ordinal").agg(F.min_by("asin_token", "place").alias("asin_token"))
+def next_tier(df: DataFrame, pairs: DataFrame, key: Column, name: str) -> DataFrame:
+    """Give unresolved rows the works of ``pairs(key, work)`` for their ``key``; resolved rows have no key and match nothing."""
+    open_key = F.when(F.col("primary_isbn13").isNull(), key)
+    joined = df.join(pairs, open_key == F.col("key"), "left")
+    return joined.withColumns(
+        {"primary_isbn13": F.coalesce("primary_isbn13", "work"), "tier": F.coalesce("tier", F.when(F.col("work").isNotNull(), F.lit(name)))}
+    ).drop("key", "work")
 
 
-def resolve(cands: DataFrame, isbn_pairs: DataFrame, asin_pairs: DataFrame, title_pairs: DataFrame) -> DataFrame:
-    """Run the three tiers; returns candidates with ``primary_isbn13`` (null when unresolved)
-    and ``tier``, the tier that resolved them (null when none did)."""
-    columns = [c for c in cands.columns] + ["primary_isbn13", "tier"]
-    tier1 = cands.join(isbn_pairs, cands.isbn_token == isbn_pairs.isbn13, "left").withColumn(
-        "tier", F.when(F.col("primary_isbn13").isNotNull(), F.lit("isbn"))
-    )
-    tier1 = keep_first(tier1.select(*columns), TIER_KEYS).select(*columns)
-    asins = first_known_asin(tier1.where(F.col("primary_isbn13").isNull()), asin_pairs)
+def with_known_asin(df: DataFrame, asin_works: DataFrame) -> DataFrame:
+    """Give unresolved rows, one for each value of the tier keys, the works of the first ASIN in their list that has any."""
+    asins = F.when(F.col("primary_isbn13").isNull(), F.split("asins", ","))
+    listed = df.select("*", F.posexplode_outer(asins).alias("place", "asin_token")).join(asin_works, F.col("asin_token") == F.col("key"), "left")
+    others = [c for c in df.columns if c not in TIER_KEYS]
+    known = F.when(F.col("works").isNotNull(), F.col("place"))
+    found = listed.groupBy(*TIER_KEYS).agg(F.any_value(F.struct(*others)).alias("r"), F.min_by("works", known).alias("works"))
+    found = found.select(*TIER_KEYS, "r.*", F.explode_outer("works").alias("work"))
+    return found.withColumns(
+        {"primary_isbn13": F.coalesce("primary_isbn13", "work"), "tier": F.coalesce("tier", F.when(F.col("work").isNotNull(), F.lit("asin")))}
+    ).drop("work")
 
-    def next_tier(df: DataFrame, pairs: DataFrame, left_key: str, right_key: str, name: str) -> DataFrame:
-        done = df.where(F.col("primary_isbn13").isNotNull()).select(*columns)
-        todo = df.where(F.col("primary_isbn13").isNull()).drop("primary_isbn13", "tier")
-        matched = todo.join(pairs, todo[left_key] == pairs[right_key], "left").withColumn(
-            "tier", F.when(F.col("primary_isbn13").isNotNull(), F.lit(name))
-        )
-        return done.unionByName(matched.select(*columns))
 
-    tier2 = keep_first(next_tier(tier1.join(asins, "ordinal", "left"), asin_pairs, "asin_token", "lk_asin", "asin"), TIER_KEYS).select(*columns)
-    return next_tier(tier2, title_pairs, "title", "lk_title", "title")
+def resolve(cands: DataFrame, isbn_pairs: DataFrame, asin_works: DataFrame, title_pairs: DataFrame) -> DataFrame:
+    """Run the three tiers; returns candidates with ``primary_isbn13`` (null when unresolved)
+    and ``tier``, the tier that resolved them (null when none did)."""
+    nothing = F.lit(None).cast("string")
+    rows = next_tier(cands.withColumns({"primary_isbn13": nothing, "tier": nothing}), isbn_pairs, F.col("isbn_token"), "isbn")
+    rows = keep_first(with_known_asin(keep_first(rows, TIER_KEYS), asin_works), TIER_KEYS)
+    return next_tier(rows, title_pairs, F.col("title"), "title")
 
 
 def _lookups(pricing: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    isbn_pairs = isbn_lookup(pricing)
-    asin_pairs = (
-        feed.where((F.col("asin") != "") & F.col("primary_isbn13").isNotNull() & (F.col("primary_isbn13") != ""))
-        .select(F.col("asin").alias("lk_asin"), "primary_isbn13")
-        .distinct()
-    )
-    title_pairs = (
-        pricing.where(F.col("title").isNotNull() & F.col("primary_isbn13").isNotNull() & (F.col("primary_isbn13") != ""))
-        .select(F.col("title").alias("lk_title"), "primary_isbn13")
-        .distinct()
-    )
-    return isbn_pairs, asin_pairs, title_pairs
+    """Works by active ISBN and by title, one row a pair, and the list of works of every ASIN."""
+    is_work = (F.col("primary_isbn13") != "") & F.col("primary_isbn13").isNotNull()
+    pairs = lambda df, key: df.where(F.col(key).isNotNull() & is_work).select(F.col(key).alias("key"), F.col("primary_isbn13").alias("work")).distinct()
+    asin_works = pairs(feed.where("asin <> ''"), "asin").groupBy("key").agg(F.collect_list("work").alias("works"))
+    return pairs(isbn_lookup(pricing), "isbn13"), asin_works, pairs(pricing, "title")
 
 
 def campaign_results_from(reports: DataFrame, pricing: DataFrame, feed: DataFrame) -> DataFrame:

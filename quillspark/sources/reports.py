@@ -10,7 +10,7 @@ Columns are found by header name in each file, because later files add and move
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillspark.functions.csv_cells import csv_cells
@@ -106,20 +106,49 @@ def report_rows(lines: DataFrame, files: DataFrame, raw_metrics: bool = False) -
 def landed_report_records(spark: SparkSession, path_glob: str) -> DataFrame:
     """Read landed report CSV files into the record table ``(path, landed_at, line_no, record)``.
 
-    A report is not splittable (quoted cells may hold line feeds), so each file is read as
-    one text value and split into records on line feeds outside quotes; the file's
-    modification time stands for its landing time.
+    Quoted cells may hold line feeds, so whether a line begins a record depends on all quotes before it.
+    Spark still reads a file in blocks, by many tasks: each block counts its quotes and the records it would
+    begin in either state, and one row a block is enough to tell in which state, and at which record, each begins.
+    The file's modification time stands for its landing time. A carriage return before a record's line feed is dropped.
     """
-    # A record is a run of quoted sections (line feeds allowed inside) and other characters
-    # up to a line feed; possessive quantifiers keep long quoted cells from deep backtracking.
-    record = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++)*+)(?:\r?\n|$)'
-    files = spark.read.text(path_glob, wholetext=True).select(
+    n_quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
+    lines = spark.read.text(path_glob, lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.regexp_extract_all(F.col("value"), F.lit(record), 1).alias("records"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+        (n_quotes % 2).alias("odd"),
     )
-    rows = files.select("path", "landed_at", F.posexplode("records").alias("pos", "record"))
-    # Blank lines, such as the one a final line feed leaves, are not records.
-    return rows.where((F.col("record") != "") | (F.col("pos") == 0)).select(
-        "path", "landed_at", (F.col("pos") + 1).cast("int").alias("line_no"), "record"
+    in_block = Window.partitionBy("path", "block").orderBy("line")
+    up_to = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Whether a line begins inside quotes if its block does not.
+    lines = lines.withColumn("inside", (F.sum("odd").over(up_to) - F.col("odd")) % 2)
+    lines = lines.withColumn("begun_outside", F.sum(1 - F.col("inside")).over(up_to)).withColumn("begun_inside", F.sum("inside").over(up_to))
+
+    blocks = lines.groupBy("path", "block").agg(
+        (F.sum("odd") % 2).alias("odd"), F.max("begun_outside").alias("begun_outside"), F.max("begun_inside").alias("begun_inside")
     )
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("opened", F.coalesce(F.sum("odd").over(earlier), F.lit(0)) % 2)
+    begun = F.when(F.col("opened") == 0, F.col("begun_outside")).otherwise(F.col("begun_inside"))
+    blocks = blocks.select("path", "block", "opened", F.coalesce(F.sum(begun).over(earlier), F.lit(0)).alias("records"))
+
+    placed = lines.join(blocks, ["path", "block"]).withColumn("line_no", (F.col("records") + begun).cast("int"))
+    whole = (F.col("inside") == F.col("opened")) & (F.col("odd") == 0)
+    record = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("block", "line", "value"))), lambda part: part["value"]), "\n")
+    records = placed.where(whole).select("path", "landed_at", "line_no", F.col("value").alias("record")).unionByName(
+        placed.where(~whole).groupBy("path", "landed_at", "line_no").agg(record.alias("record"))
+    )
+    return records.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+
+
+def report_cells(records: DataFrame) -> DataFrame:
+    """The named cells of all data records as text: ``path``, ``record_no``, ``asin``, ``title`` and the metrics.
+
+    ``records`` is a record table, such as one read with ``landed_report_records``. Records 1 and 2 are the preamble and
+    the header; empty records are left out, and empty and missing cells are null.
+    """
+    rows = report_rows(records.where("line_no <= 2 or record <> ''"), report_files(records), raw_metrics=True)
+    cells = [F.nullif(F.col(c), F.lit("")).alias(c) for c in ("asin", "title", *METRICS)]
+    return rows.select("path", F.col("line_no").cast("long").alias("record_no"), *cells)

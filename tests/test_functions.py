@@ -152,3 +152,8 @@ def test_a_final_line_feed_is_other_text(spark):
     ):
         assert one(spark, parse, text) is not None
         assert one(spark, parse, text + "\n") is None
+
+
+def test_quotes_inside_a_cell(spark):
+    assert one(spark, csv_cells.csv_cells, '"abc"def,x') == ['"abc"def', "x"]
+    assert one(spark, csv_cells.csv_cells, 'a "b,c" d,"e""f"') == ['a "b,c" d', 'e"f']

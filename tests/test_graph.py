@@ -134,3 +134,31 @@ def test_chain_resolution_on_tables(spark, folder):
     want = {r.isbn13: _walk(links, r.isbn13) for r in pricing}
     got = {r.isbn13: (r.resolved, r.status, r.steps) for r in crosswalk_chain_resolution(spark, sf001).collect()}
     assert got == want
+
+
+def test_walks_equal_single_steps(spark):
+    import random
+
+    from quillspark.operators.graph import follow_single_links
+
+    rng = random.Random(3)
+    edges = {(rng.randrange(60), rng.randrange(90)) for _ in range(50)}
+    edges |= {(200, 201), (201, 202), (202, 200), (203, 201), (204, 203), (300, 300), (301, 300)}
+    links = {}
+    for a, b in edges:
+        links.setdefault(a, []).append(b)
+    nodes = sorted({x for e in edges for x in e})
+    got = follow_single_links(spark.createDataFrame([(n,) for n in nodes], "node long"), spark.createDataFrame(list(edges), "src long, dst long"))
+    assert {r.node: (r.resolved, r.status, r.steps) for r in got.collect()} == {n: _walk(links, n) for n in nodes}
+
+
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    from quillspark.operators import graph
+
+    rounds, double = [], graph._double
+    monkeypatch.setattr(graph, "_double", lambda *args: rounds.append(1) or double(*args))
+    n = 10_000
+    links = spark.range(n).selectExpr("id AS src", "id + 1 AS dst")
+    got = graph.follow_single_links(spark.range(n + 1).toDF("node"), links)
+    assert got.where(f"resolved = {n} AND status = 'ok' AND steps = {n} - node").count() == n + 1
+    assert len(rounds) <= 15

@@ -89,3 +89,34 @@ def test_monthly_backfill_from_landed_files(spark, sf001, tmp_path):
     from_table = monthly_from_records(spark, chosen, loaded, as_of="2027-01-01")
     assert sorted(map(str, from_files.collect())) == sorted(map(str, from_table.collect()))
     assert from_table.count() > 0
+
+
+def test_report_files_are_read_in_blocks(spark, tmp_path):
+    from quillspark.sources.reports import landed_report_records
+
+    # Records made up for the test; quoted cells hold line feeds, commas and doubled quotes.
+    records = ['"Viewing=[1/1/20 - 1/31/20]"', "A,B"] + [
+        f'"{"x" * (i % 40)}\n""{i}"" one,\n\ntwo",{i}' if i % 3 else "" if i % 5 == 0 else f"plain {i},é" for i in range(2000)
+    ]
+    (tmp_path / "big.csv").write_text("\n".join(records) + "\n", encoding="utf-8")
+    (tmp_path / "small.csv").write_text("a\r\nb", encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+        got = {(os.path.basename(r.path), r.line_no): r.record for r in landed_report_records(spark, str(tmp_path / "*.csv")).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {("big.csv", i): r for i, r in enumerate(records, 1)} | {("small.csv", 1): "a", ("small.csv", 2): "b"}
+
+
+def test_document_fields(spark):
+    from quillspark.sources.files import document_fields
+
+    # Documents made up for the test.
+    texts = ['{"a": 1, "b": [{"c": null}, {"c": "x"}, {"c": "y"}], "d": {}}', '{"a": "1", "b": []}', "no json", None, "{}"]
+    got = document_fields(spark.createDataFrame([("docs", t) for t in texts], "collection string, value string"))
+    assert {tuple(r) for r in got.collect()} == {
+        ("docs", "a", "number", 1), ("docs", "a", "string", 1), ("docs", "b", "array", 2), ("docs", "b[]", "object", 1),
+        ("docs", "b[].c", "null", 1), ("docs", "b[].c", "string", 1), ("docs", "d", "object", 1),
+    }
+    assert document_fields(spark.createDataFrame([], "collection string, value string")).collect() == []
