@@ -110,7 +110,6 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """ASIN -> work pairs of the title links feed built from the same exports."""
     return feed_asin_pairs(
         read_table(spark, data_dir, "book_docs"),
-        read_table(spark, data_dir, "newsletter_books"),
         read_table(spark, data_dir, "pricing"),
         read_table(spark, data_dir, "catalog_asins"),
         read_table(spark, data_dir, "kep_titles"),

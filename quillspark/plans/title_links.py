@@ -10,10 +10,12 @@ joins on document and work keys; nothing is collected.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillspark.functions.links import book_site_links
 from quillspark.plans.books import backfilled_links, feed_fields, partner_links
 from quillspark.plans.crosswalk import active_asin_rows, crosswalk_pairs, inactive_asin_rows
 from quillspark.session import fresh_dir
@@ -43,27 +45,27 @@ def build_title_links(
     )
     links = backfilled_links(docs, news).unionByName(partner_links(docs, news)).select("doc_id", "retailer", "product_uri")
     fields = feed_fields(spread(docs)).drop("asin").withColumnRenamed("slug", "legacy_slugs").fillna("", ["description", "reviewquote"])
-    feed = fields.join(asins, "doc_id").join(links, "doc_id")
-    return feed.select(*FEED_COLUMNS).distinct()
+    # Documents with equal fields form a class. Rows are made distinct by class, so that long texts
+    # are not repeated for every ASIN and link first.
+    classes = fields.groupBy(*(c for c in fields.columns if c != "doc_id")).agg(F.min("doc_id").alias("class_id"), F.collect_list("doc_id").alias("doc_ids"))
+    members = classes.select("class_id", F.explode("doc_ids").alias("doc_id"))
+    rows = members.join(asins, "doc_id").join(links, "doc_id").drop("doc_id").distinct()
+    return classes.join(rows, "class_id").select(*FEED_COLUMNS)
 
 
-def feed_asin_pairs(
-    docs: DataFrame, news: DataFrame, pricing: DataFrame, catalog: DataFrame, kep: DataFrame
-) -> DataFrame:
+def feed_asin_pairs(docs: DataFrame, pricing: DataFrame, catalog: DataFrame, kep: DataFrame) -> DataFrame:
     """Distinct (asin, primary_isbn13) pairs of the feed, without building its other columns.
 
-    A document's ASINs appear in the feed when it has at least one link row, so the pairs
-    come from the ASIN rows of documents that have links.
+    A document's ASINs appear in the feed when it lists at least one link: a backfill or override replaces
+    links, but leaves at least one row.
     """
-    partner_asins = docs.where(F.col("partner_title").isNotNull()).select("doc_id", "asin")
-    asins = (
-        active_asin_rows(docs, catalog, pricing).select("doc_id", "asin")
-        .unionByName(inactive_asin_rows(docs, kep, pricing).select("doc_id", "asin"))
-        .unionByName(partner_asins)
+    linked = docs.where(F.size(book_site_links(F.col("retailer_site_links"))) > 0)
+    parts = (
+        active_asin_rows(linked, catalog, pricing),
+        inactive_asin_rows(linked, kep, pricing),
+        linked.where(F.col("partner_title").isNotNull()).withColumnRenamed("primary_isbn", "primary_isbn13"),
     )
-    linked = backfilled_links(docs, news).unionByName(partner_links(docs, news)).select("doc_id").distinct()
-    works = docs.select("doc_id", F.col("primary_isbn").alias("primary_isbn13"))
-    return asins.join(linked, "doc_id", "left_semi").join(works, "doc_id").select("asin", "primary_isbn13").distinct()
+    return reduce(DataFrame.union, (part.select("asin", "primary_isbn13") for part in parts)).distinct()
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:

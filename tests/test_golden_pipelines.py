@@ -151,4 +151,4 @@ def test_feed_asin_pairs_match_feed(spark, sf001):
 
     inputs = _inputs(spark, sf001)
     full = {tuple(r) for r in build_title_links(*inputs).select("asin", "primary_isbn13").distinct().collect()}
-    assert {tuple(r) for r in feed_asin_pairs(*inputs).collect()} == full
+    assert {tuple(r) for r in feed_asin_pairs(inputs[0], *inputs[2:]).collect()} == full
