@@ -164,8 +164,10 @@ def test_runs_follow_the_depth_reached(docs, monkeypatch):
     from quillspark.llm import jaccard_join
 
     asked = []
-    monkeypatch.setattr(jaccard_join, "chosen_paths", lambda sets, threshold, first, last: asked.append(last) or ([docs.select("doc_id")], 11))
-    jaccard_join.candidate_links(docs, 0.8, 1e-4)
+    sets = docs.where("doc_id is not null").select(F.col("doc_id").alias("node"))
+    links = sets.select(F.col("node").alias("src"), F.col("node").alias("dst"))
+    monkeypatch.setattr(jaccard_join, "chosen_paths", lambda sets, threshold, first, last: asked.append(last) or ([links], 11))
+    jaccard_join.candidate_links(sets, 0.8, 1e-4)
     draw = np.random.default_rng(1)
     share = draw.binomial(64, 0.8, 20000)
     share = share[share >= 0.6 * 64, None] / 64
