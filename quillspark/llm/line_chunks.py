@@ -54,7 +54,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_lines", "n_removed")]
     texts = docs.select(F.struct("doc_id", F.xxhash64("text").alias("version")).alias("doc"), "text")
     lines = texts.select("doc", F.transform(text_lines(F.col("text")), _compared).alias("lines"))
-    passages = lines.select("doc", F.posexplode(_passages(F.col("lines"))).alias("place", "found")).select("doc", "place", F.inline("found"))
+    passages = lines.select("doc", F.posexplode(_passages(F.col("lines"))).alias("place", "found")).select("doc", "place", F.inline("found")).checkpoint()
     occurrences = passages.groupBy("hash").agg(F.min(F.struct("doc", "place")).alias("first"), F.max(F.struct("doc", "place")).alias("last"))
     repeated = occurrences.where(F.col("first") != F.col("last")).select("hash", "first").checkpoint()
     # An occurrence that shares a line with the first one is no repeat.
