@@ -30,6 +30,8 @@ GRAM = 24
 GRAMS = LENGTH - GRAM + 1
 #: Surroundings of one anchor that are compared within a group.
 GROUP_ROWS = 2000
+#: Texts whose surroundings are cut out before they are passed on.
+TEXTS_AT_ONCE = 256
 
 
 class Rolling:
@@ -108,26 +110,27 @@ def _strings_around(raw: bytes, before: int) -> np.ndarray:
     return mix(strings + np.arange(before, before - len(strings), -1).astype(np.uint64))
 
 
-@F.pandas_udf(ArrayType(StructType().add("doc_id", "long").add("spot", "long").add("low", "integer").add("high", "integer")))
-def _compare_group(groups: pd.Series) -> pd.Series:
+def _compare_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Ranges around each occurrence of an anchor whose strings an earlier occurrence has."""
-
-    def ranges(group: list[dict]) -> list[dict]:
-        group = sorted(group, key=lambda r: (r["doc_id"], r["spot"]))
-        strings = [_strings_around(r["bytes"], (r["spot"] & 0xFFFFFFFF) - r["low"]) for r in group]
-        _, first = np.unique(np.concatenate(strings), return_index=True)
-        seen = np.ones(sum(map(len, strings)), dtype=bool)
-        seen[first] = False
-        out, at = [], 0
-        for row, own in zip(group, strings):
-            repeated = seen[at : at + len(own)]
-            at += len(own)
-            if repeated.any():
-                found = runs(repeated, np.arange(len(own)) + row["low"])
-                out += [{"doc_id": row["doc_id"], "spot": row["spot"], "low": a, "high": b} for a, b in found]
-        return out
-
-    return groups.map(ranges)
+    for batch in batches:
+        found = []
+        for docs, spots, lows, parts in zip(batch["doc_ids"], batch["spots"], batch["lows"], batch["parts"]):
+            order = np.lexsort((spots, docs))
+            # Rows that repeat a document give its occurrences again.
+            again = (docs[order[1:]] == docs[order[:-1]]) & (spots[order[1:]] == spots[order[:-1]])
+            order = order[np.concatenate([[True], ~again])]
+            strings = [_strings_around(parts[i], int(spots[i] & 0xFFFFFFFF) - int(lows[i])) for i in order]
+            _, first = np.unique(np.concatenate(strings), return_index=True)
+            seen = np.ones(sum(map(len, strings)), dtype=bool)
+            seen[first] = False
+            at = 0
+            for i, own in zip(order, strings):
+                repeated = seen[at : at + len(own)]
+                at += len(own)
+                if repeated.any():
+                    found += [(docs[i], spots[i], *ends) for ends in runs(repeated, np.arange(len(own)) + lows[i])]
+        if found:
+            yield pd.DataFrame(found, columns=["doc_id", "spot", "low", "high"])
 
 
 @F.pandas_udf(ArrayType(LongType()))
@@ -135,14 +138,19 @@ def _string_hashes(parts: pd.Series, before: pd.Series) -> pd.Series:
     return pd.Series([_strings_around(*pair).view(np.int64) for pair in zip(parts, before)])
 
 
-@F.pandas_udf(ArrayType(StructType().add("anchor", "long").add("spot", "long").add("low", "integer").add("bytes", "binary")))
-def _cut_surroundings(texts: pd.Series, wanted: pd.Series) -> pd.Series:
-    def cut(text: str, rows: list[dict]) -> list[dict]:
-        raw = text.encode()
-        places = np.array([r["spot"] & 0xFFFFFFFF for r in rows])
-        return [{**r, "low": int(a), "bytes": raw[a:b]} for r, a, b in zip(rows, *surroundings(places, len(raw)))]
-
-    return pd.Series([cut(*pair) for pair in zip(texts, wanted)])
+def _cut_surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            part, lows, cut = batch.iloc[start : start + TEXTS_AT_ONCE], [], []
+            for text, spots in zip(part["text"], part["spots"]):
+                raw = text.encode()
+                low, high = surroundings(spots & 0xFFFFFFFF, len(raw))
+                lows.append(low)
+                cut += [raw[a:b] for a, b in zip(low, high)]
+            yield pd.DataFrame({
+                "anchor": np.concatenate(list(part["anchors"])), "doc_id": np.repeat(part["doc_id"].to_numpy(), part["spots"].map(len)),
+                "spot": np.concatenate(list(part["spots"])), "low": np.concatenate(lows), "bytes": cut,
+            })
 
 
 @F.pandas_udf(StructType().add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary"))
@@ -196,19 +204,23 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     by_text = lambda rows: rows.groupBy("doc_id", F.shiftright("spot", 32).alias("version"))
     sizes = firsts.groupBy("anchor").agg((F.count(F.lit(1)) <= GROUP_ROWS).alias("grouped"))
     sized = firsts.select("anchor", "first.*").join(sizes, "anchor")
-    own_texts = texts.dropDuplicates(["doc_id", "version"])
 
     def around(rows: DataFrame) -> DataFrame:
-        wanted = by_text(rows).agg(F.collect_list(F.struct("anchor", "spot")).alias("wanted"))
-        return own_texts.join(wanted, ["doc_id", "version"]).select("doc_id", F.inline(_cut_surroundings("text", "wanted")))
+        wanted = by_text(rows).agg(F.collect_list("anchor").alias("anchors"), F.collect_list("spot").alias("spots"))
+        found = texts.join(wanted, ["doc_id", "version"]).select("doc_id", "text", "anchors", "spots")
+        return found.mapInPandas(_cut_surroundings, "anchor long, doc_id long, spot long, low int, bytes binary")
 
-    groups = around(sized.where("grouped")).groupBy("anchor").agg(F.collect_list(F.struct("doc_id", "spot", "low", "bytes")).alias("group"))
-    compared = groups.select(F.inline(_compare_group("group"))).select("doc_id", "spot", "low", "high")
+    lists = {"doc_id": "doc_ids", "spot": "spots", "low": "lows", "bytes": "parts"}
+    groups = around(sized.where("grouped")).groupBy("anchor").agg(*(F.collect_list(c).alias(name) for c, name in lists.items()))
+    compared = groups.drop("anchor").mapInPandas(_compare_groups, "doc_id long, spot long, low int, high int")
     strings = around(sized.where("not grouped")).select("anchor", "doc_id", "spot", "low", F.posexplode(_string_hashes("bytes", F.col("spot").bitwiseAND(0xFFFFFFFF) - F.col("low"))).alias("i", "string"))
     earliest = strings.groupBy("anchor", "string").agg(F.min(F.struct("doc_id", "spot", "i")).alias("first"))
     alone = strings.join(earliest, ["anchor", "string"]).where("struct(doc_id, spot, i) != first")
     start = (F.col("low") + F.col("i")).cast("int")
-    ranges = compared.unionByName(alone.select("doc_id", "spot", start.alias("low"), (start + LENGTH).alias("high")))
+    # Written before the texts are cut, so that the two steps do not take memory at the same time.
+    path = fresh_dir(docs.sparkSession, "repeated-ranges")
+    compared.unionByName(alone.select("doc_id", "spot", start.alias("low"), (start + LENGTH).alias("high"))).write.parquet(path)
+    ranges = docs.sparkSession.read.parquet(path)
 
     whole = by_text(covered).agg(F.collect_list("spot").alias("covered"))
     parts = by_text(ranges).agg(F.collect_set(F.struct("low", "high")).alias("ranges"))
