@@ -13,6 +13,7 @@ single task: its surroundings are compared string by string once they are too ma
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,8 @@ GRAMS = LENGTH - GRAM + 1
 GROUP_ROWS = 2000
 #: Texts whose surroundings are cut out before they are passed on.
 TEXTS_AT_ONCE = 256
+#: Rows sent to a Python worker at once; a row can hold all surroundings of an anchor.
+BATCH_ROWS = 500
 
 
 class Rolling:
@@ -169,6 +172,18 @@ def _remove(texts: pd.Series, covered: pd.Series, ranges: pd.Series) -> pd.DataF
     return pd.DataFrame([one(*row) for row in zip(texts, covered, ranges)], columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within this, actions send ``BATCH_ROWS`` rows at a time to Python workers."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(BATCH_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     """``docs(doc_id, text)`` without the bytes of strings that start earlier in the documents.
 
@@ -194,7 +209,9 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     # Written as a table rather than a checkpoint, which would take several times the disk.
     path = fresh_dir(docs.sparkSession, "repeated-anchors")
     only_mixed = [F.when(F.col("mixed"), F.col(c)).alias(c) for c in ("anchor", "around")]
-    found.join(repeated, "anchor").where("mixed or struct(doc_id, spot) != first").select("doc_id", "spot", "mixed", *only_mixed).write.parquet(path)
+    kept = found.join(repeated, "anchor").where("mixed or struct(doc_id, spot) != first").select("doc_id", "spot", "mixed", *only_mixed)
+    with small_batches(docs.sparkSession):
+        kept.write.parquet(path)
     places = docs.sparkSession.read.parquet(path)
     mixed = places.where("mixed").drop("mixed")
     firsts = mixed.groupBy("anchor", "around").agg(F.min(at).alias("first")).checkpoint()
@@ -219,7 +236,8 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     start = (F.col("low") + F.col("i")).cast("int")
     # Written before the texts are cut, so that the two steps do not take memory at the same time.
     path = fresh_dir(docs.sparkSession, "repeated-ranges")
-    compared.unionByName(alone.select("doc_id", "spot", start.alias("low"), (start + LENGTH).alias("high"))).write.parquet(path)
+    with small_batches(docs.sparkSession):
+        compared.unionByName(alone.select("doc_id", "spot", start.alias("low"), (start + LENGTH).alias("high"))).write.parquet(path)
     ranges = docs.sparkSession.read.parquet(path)
 
     whole = by_text(covered).agg(F.collect_list("spot").alias("covered"))
