@@ -1 +1 @@
-"""Column -> Column cleaners. All are built-in Spark expressions except ``slug_fold``."""
+"""Column -> Column cleaners. All are built-in Spark expressions."""

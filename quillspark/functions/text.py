@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
+import sys
 import unicodedata
+from functools import cache
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # Tags that open and close on one line; entities and script bodies are left alone.
 TAG = "<[^>\n]*>"
@@ -35,16 +36,25 @@ def scrub_null_token(text: Column) -> Column:
     return F.when(text.isNull() | text.isin(*NULL_TOKENS), F.lit("")).otherwise(text)
 
 
-def _fold(s: str | None) -> str | None:
-    if s is None:
-        return None
-    return "".join(ch for ch in unicodedata.normalize("NFKD", s.lower()) if not unicodedata.combining(ch))
+@cache
+def _folds() -> tuple[str, str, str, list[str]]:
+    """How characters lose their accents (Unicode NFKD without combining marks).
 
-
-@F.pandas_udf(StringType())
-def slug_fold(titles: pd.Series) -> pd.Series:
-    """Lower-case and drop accents (Unicode NFKD without combining marks), batch-wise."""
-    return titles.map(_fold)
+    Returns the characters that become one letter or digit, what they become, the characters that vanish, and
+    those that become several, each followed by what it becomes.
+    """
+    single, vanish, several = {}, [], []
+    for char in map(chr, range(128, sys.maxunicode + 1)):
+        if unicodedata.decomposition(char) or unicodedata.combining(char):
+            plain = "".join(c for c in unicodedata.normalize("NFKD", char) if not unicodedata.combining(c))
+            plain = re.sub("[^a-z0-9]+", "-", plain)
+            if not plain:
+                vanish.append(char)
+            elif plain != "-" and len(plain) == 1:
+                single[char] = plain
+            elif plain != "-":
+                several.append(char + plain)
+    return "".join(single), "".join(single.values()), "".join(vanish), several
 
 
 def slugify(title: Column) -> Column:
@@ -52,5 +62,11 @@ def slugify(title: Column) -> Column:
 
     ``Café: A Love Story!`` gives ``cafe-a-love-story``; a null title gives ''.
     """
-    dashed = F.regexp_replace(slug_fold(title), "[^a-z0-9]+", "-")
+    single, plain, vanish, several = _folds()
+    text = F.translate(F.lower(title), single + vanish, plain)
+    replaced = F.aggregate(
+        F.split(F.lit(" ".join(several)), " "), text, lambda t, pair: F.replace(t, F.substring(pair, 1, 1), F.substring(pair, 2, 100))
+    )
+    folded = F.when(text.rlike(f"[{''.join(pair[0] for pair in several)}]"), replaced).otherwise(text)
+    dashed = F.regexp_replace(folded, "[^a-z0-9]+", "-")
     return F.coalesce(F.regexp_replace(dashed, "^-+|-+$", ""), F.lit(""))

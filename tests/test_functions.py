@@ -157,3 +157,19 @@ def test_a_final_line_feed_is_other_text(spark):
 def test_quotes_inside_a_cell(spark):
     assert one(spark, csv_cells.csv_cells, '"abc"def,x') == ['"abc"def', "x"]
     assert one(spark, csv_cells.csv_cells, 'a "b,c" d,"e""f"') == ['a "b,c" d', 'e"f']
+
+
+def test_slugs_fold_every_character(spark):
+    """Against Python's own Unicode normalization, for all characters that it decomposes."""
+    import re
+    import unicodedata
+
+    chars = [c for c in map(chr, range(128, 0x110000)) if unicodedata.decomposition(c) or unicodedata.combining(c)]
+    titles = [f"x{c}y {c}" for c in chars]
+
+    def slug(title: str) -> str:
+        plain = "".join(c for c in unicodedata.normalize("NFKD", title.lower()) if not unicodedata.combining(c))
+        return re.sub("[^a-z0-9]+", "-", plain).strip("-")
+
+    got = spark.createDataFrame([(t,) for t in titles], "title string").select("title", text.slugify(F.col("title"))).collect()
+    assert [t for t, found in got if found != slug(t)] == []
