@@ -78,8 +78,9 @@ def near_duplicate_pairs(
         lambda b: F.xxhash64(b, F.slice(F.col("sig"), b * rows + 1, rows)),
     )
     buckets = signed.select("set_id", F.explode(F.array_distinct(band_keys)).alias("bucket"))
+    # Spark takes shingles and exploded buckets for far smaller than they are, and would broadcast them.
     a = buckets.alias("a")
-    b = buckets.alias("b")
+    b = buckets.hint("merge").alias("b")
     cand = (
         a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.set_id") < F.col("b.set_id")))
         .select(F.col("a.set_id").alias("sa"), F.col("b.set_id").alias("sb"))
@@ -87,14 +88,14 @@ def near_duplicate_pairs(
     )
     sa = distinct_sets.select(F.col("set_id").alias("sa"), F.col("sh").alias("sh_a"))
     sb = distinct_sets.select(F.col("set_id").alias("sb"), F.col("sh").alias("sh_b"))
-    scored = cand.join(sa, "sa").join(sb, "sb").select("sa", "sb", jaccard(F.col("sh_a"), F.col("sh_b")).alias("similarity"))
+    scored = cand.join(sa.hint("merge"), "sa").join(sb.hint("merge"), "sb").select("sa", "sb", jaccard(F.col("sh_a"), F.col("sh_b")).alias("similarity"))
     similar = scored.where(F.col("similarity") >= threshold)
 
     ma = members.select(F.col("set_id").alias("sa"), F.col("doc").alias("da"))
     mb = members.select(F.col("set_id").alias("sb"), F.col("doc").alias("db"))
-    across = similar.join(ma, "sa").join(mb, "sb").select("da", "db", "similarity")
+    across = similar.join(ma.hint("merge"), "sa").join(mb.hint("merge"), "sb").select("da", "db", "similarity")
     same = (
-        ma.join(mb, ma.sa == mb.sb)
+        ma.join(mb.hint("merge"), ma.sa == mb.sb)
         .where(F.col("da") < F.col("db"))
         .select("da", "db", F.lit(1.0).alias("similarity"))
     )

@@ -86,3 +86,15 @@ def test_near_duplicates_built_texts(spark):
     df = spark.createDataFrame(rows, "doc_id string, description string")
     got = {(r.doc_a, r.doc_b) for r in near_duplicate_pairs(df, "doc_id", "description").collect()}
     assert got == {("a", "b"), ("a", "c"), ("a", "d"), ("b", "c"), ("b", "d"), ("c", "d")}
+
+
+def test_near_duplicates_broadcast_no_texts(spark, capsys, tmp_path):
+    """Their size is underestimated, so a broadcast can take all of the driver's memory."""
+    from quillspark.operators.near_duplicates import near_duplicate_pairs
+
+    df = spark.createDataFrame([("a", "one two three four"), ("b", "one two three four")], "doc_id string, description string")
+    df.write.parquet(str(tmp_path / "docs"))
+    pairs = near_duplicate_pairs(spark.read.parquet(str(tmp_path / "docs")), "doc_id", "description")
+    assert [tuple(r) for r in pairs.collect()] == [("a", "b", 1.0)]
+    pairs.explain()
+    assert "Join" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
