@@ -198,7 +198,8 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     work_dir(docs.sparkSession)
     own_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)).cast("long"))
     texts = docs.select(own_id.alias("doc_id"), F.shiftrightunsigned(F.xxhash64("text"), 33).alias("version"), "text")
-    found = texts.mapInPandas(_anchor_rows, "anchor long, around long, doc_id long, spot long")
+    # Dealt out once, for both the counts of anchors and the join with them.
+    found = texts.mapInPandas(_anchor_rows, "anchor long, around long, doc_id long, spot long").repartition("anchor")
     at = F.struct("doc_id", "spot")
     repeated = (
         found.groupBy("anchor")
@@ -231,13 +232,14 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     groups = around(sized.where("grouped")).groupBy("anchor").agg(*(F.collect_list(c).alias(name) for c, name in lists.items()))
     compared = groups.drop("anchor").mapInPandas(_compare_groups, "doc_id long, spot long, low int, high int")
     strings = around(sized.where("not grouped")).select("anchor", "doc_id", "spot", "low", F.posexplode(_string_hashes("bytes", F.col("spot").bitwiseAND(0xFFFFFFFF) - F.col("low"))).alias("i", "string"))
-    earliest = strings.groupBy("anchor", "string").agg(F.min(F.struct("doc_id", "spot", "i")).alias("first"))
-    alone = strings.join(earliest, ["anchor", "string"]).where("struct(doc_id, spot, i) != first")
-    start = (F.col("low") + F.col("i")).cast("int")
-    # Written before the texts are cut, so that the two steps do not take memory at the same time.
+    strings = strings.select("anchor", "string", "doc_id", "spot", (F.col("low") + F.col("i")).cast("int").alias("start")).repartition("anchor", "string")
+    earliest = strings.groupBy("anchor", "string").agg(F.min(F.struct("doc_id", "spot", "start")).alias("first"))
+    alone = strings.join(earliest, ["anchor", "string"]).where("struct(doc_id, spot, start) != first")
+    # Written before the texts are cut, and one after the other, so that the steps do not take memory and disk at the same time.
     path = fresh_dir(docs.sparkSession, "repeated-ranges")
     with small_batches(docs.sparkSession):
-        compared.unionByName(alone.select("doc_id", "spot", start.alias("low"), (start + LENGTH).alias("high"))).write.parquet(path)
+        compared.write.parquet(path)
+        alone.select("doc_id", "spot", F.col("start").alias("low"), (F.col("start") + LENGTH).alias("high")).write.mode("append").parquet(path)
     ranges = docs.sparkSession.read.parquet(path)
 
     whole = by_text(covered).agg(F.collect_list("spot").alias("covered"))

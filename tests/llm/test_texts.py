@@ -132,6 +132,22 @@ def test_repeated_strings_against_brute_force(docs, empty, monkeypatch):
     assert repeated_strings.remove_repeated_strings(empty).count() == 0
 
 
+def test_anchors_are_found_once(spark, monkeypatch):
+    from quillspark.llm import repeated_strings
+
+    read, find = spark.sparkContext.accumulator(0), repeated_strings._anchor_rows
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield from find([batch])
+
+    monkeypatch.setattr(repeated_strings, "_anchor_rows", counted)
+    rows = [(i, f"{i} " + " ".join(f"word{n}" for n in range(40))) for i in range(6)]
+    got = repeated_strings.remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sum(r.n_removed > 0 for r in got) == 5 and read.value == 6
+
+
 def test_near_duplicates_against_brute_force(docs, empty):
     from quillspark.llm.jaccard_join import near_duplicates, one_of_each_class, shingles
 
