@@ -162,3 +162,11 @@ def test_long_chains_take_few_rounds(spark, monkeypatch):
     got = graph.follow_single_links(spark.range(n + 1).toDF("node"), links)
     assert got.where(f"resolved = {n} AND status = 'ok' AND steps = {n} - node").count() == n + 1
     assert len(rounds) <= 15
+
+
+def test_finished_components_take_no_round(spark, monkeypatch):
+    from quillspark.operators import graph
+
+    monkeypatch.setattr(graph, "_large_star", lambda edges: pytest.fail("a star needs no round"))
+    edges = spark.createDataFrame([(1, 2), (3, 1), (3, 1), (7, 7), (8, 9)], "src long, dst long")
+    assert sorted(map(tuple, graph.connected_components(edges).collect())) == [(1, 1), (2, 1), (3, 1), (7, 7), (8, 8), (9, 8)]
