@@ -60,7 +60,7 @@ def bucket_codes(vectors: np.ndarray, tables: int, digits: int) -> np.ndarray:
             size = np.abs(turned[rows[:, None], nearest])
             own = own * 2 * width + axes[:, 0]
             place = (2 * width) ** (digits - 1 - digit)
-            moves += [(size[:, 0] - size[:, i], (axes[:, i] - axes[:, 0]) * place) for i in range(1, PROBES + 1)]
+            moves += [(size[:, 0] - size[:, i], (axes[:, i] - axes[:, 0]) * place) for i in range(1, nearest.shape[1])]
         # The probes change the digit whose axis was the least clear choice.
         loss, change = (np.stack(part, axis=1) for part in zip(*moves))
         easiest = np.argsort(loss, axis=1, kind="stable")[:, :PROBES]
