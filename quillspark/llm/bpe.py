@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
+from quillspark.session import limit_batches
 from quillspark.tables import read_table
 
 #: How the vocabulary's texts are split before merging; part of its definition.
@@ -99,6 +100,7 @@ def encode_documents(docs: DataFrame, rank_file: str, text: str = "text") -> Dat
     two names are replaced, all others are kept. The rank file is read once, on the driver, and sent to
     the executors (about 1 MB).
     """
+    limit_batches(docs.sparkSession)
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
     rows = docs.drop("ids", "decoded")
     schema = StructType([*rows.schema.fields, StructField("ids", ArrayType(IntegerType())), StructField("decoded", BinaryType())])

@@ -148,6 +148,15 @@ def test_anchors_are_found_once(spark, monkeypatch):
     assert sum(r.n_removed > 0 for r in got) == 5 and read.value == 6
 
 
+def test_texts_reach_workers_in_batches_of_few_bytes(spark, tmp_path):
+    from quillspark.llm.bpe import encode_documents
+
+    (tmp_path / "ranks").write_text("YQ== 0\n")
+    coded = encode_documents(spark.createDataFrame([(1, "aaa")], "doc_id long, text string"), str(tmp_path / "ranks"))
+    assert coded.first().ids == [0, 0, 0]
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")) <= 4 << 20
+
+
 def test_near_duplicates_against_brute_force(docs, empty):
     from quillspark.llm.jaccard_join import near_duplicates, one_of_each_class, shingles
 
