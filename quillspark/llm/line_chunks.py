@@ -8,6 +8,9 @@ document, is removed once its text is found equal to the first occurrence.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,10 @@ from quillspark.tables import read_table
 #: A line feed before a line that is not blank. Blank lines belong to the line before them.
 LINE_FEED = r"\n(?=[^\S\n]*+\S)"
 #: Lines of over 50 words, or over 300 characters in scripts without spaces, are passages of their own.
-LONG_LINE = r"^\s*+(?:\S++\s++){50}\S|^[\s\S]{301}"
+LONG_LINE_CHARS = 300
+LONG_LINE_WORDS = r"^\s*+(?:\S++\s++){50}\S"
+#: These do not count at a line's end.
+BLANKS = " \t\r\n\f\x0b"
 
 
 def text_lines(text: Column) -> Column:
@@ -26,17 +32,24 @@ def text_lines(text: Column) -> Column:
 
 
 def _compared(line: Column) -> Column:
-    return F.rtrim(line, F.lit(" \t\r\n\f\x0b"))
+    # Trimming a set of characters reads the whole line, and few lines end with a blank.
+    ends_blank = reduce(or_, (F.endswith(line, F.lit(blank)) for blank in BLANKS))
+    return F.when(ends_blank, F.rtrim(line, F.lit(BLANKS))).otherwise(line)
+
+
+def _count_lines(text: Column) -> Column:
+    return F.coalesce(F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1, F.lit(0))
 
 
 def _passages(lines: Column) -> Column:
     """For every line, the hashes of the passages that start there, with their number of lines."""
     unit = lambda n, *parts: F.struct(F.lit(n).alias("size"), F.xxhash64(*parts).alias("hash"))
+    is_long = lambda line: (F.length(line) > LONG_LINE_CHARS) | line.rlike(LONG_LINE_WORDS)
     return F.zip_with(
         lines,
         F.slice(lines, F.lit(2), F.greatest(F.size(lines), F.lit(0))),
         lambda line, after: F.array_compact(
-            F.array(F.when((line != "") & after.isNotNull(), unit(2, line, after)), F.when(line.rlike(LONG_LINE), unit(1, line)))
+            F.array(F.when((line != "") & after.isNotNull(), unit(2, line, after)), F.when(is_long(line), unit(1, line)))
         ),
     )
 
@@ -67,9 +80,11 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
         match = F.col("doc.doc_id").eqNullSafe(F.col("found_id")) & (F.col("doc.version") == F.col("found_version"))
         return left.join(named, match, how).drop("found_id", "found_version")
 
-    passage = F.array_join(F.slice("lines", F.col("place") + 1, F.col("size")), "\n")
-    cut = with_rows(texts, wanted, "inner").select("doc", F.transform(text_lines(F.col("text")), _compared).alias("lines"), F.explode("wanted").alias("w"))
-    read = cut.select("doc", "lines", "w.*").select("doc", "place", "size", "hash", "again", passage.alias("passage")).checkpoint()
+    # Each text is split once, before its passages become rows, and lines are read by their place: slices copy the whole array.
+    cut = with_rows(texts, wanted, "inner").select("doc", "wanted", F.transform(text_lines(F.col("text")), _compared).alias("lines"))
+    line = lambda place: F.get("lines", place)
+    passage = lambda w: F.when(w["size"] == 1, line(w["place"])).otherwise(F.concat(line(w["place"]), F.lit("\n"), line(w["place"] + 1)))
+    read = cut.select("doc", F.inline(F.transform("wanted", lambda w: w.withField("passage", passage(w))))).checkpoint()
     originals = read.where("not again").groupBy("hash").agg(F.first("passage").alias("original"))
     gone = (
         read.where("again")
@@ -84,18 +99,17 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     # What stays are the runs of lines between those that go.
     between = F.zip_with(
         F.concat(F.array(F.lit(-1)), "gone"), F.concat("gone", F.array(F.size("lines"))),
-        lambda before, after: F.slice(F.col("lines"), before + 2, after - before - 1),
+        lambda before, after: F.when(after > before + 1, F.slice("lines", before + 2, after - before - 1)).otherwise(F.array().cast("array<string>")),
     )
-    count = lambda text: F.coalesce(F.length(text) - F.length(F.translate(text, "\n", "")) + 1, F.lit(0))
     result = split.withColumn("left", F.flatten(between)).select(
-        "others", "doc", "text",
+        "others", "doc", "gone", _count_lines(F.col("text")).alias("n_lines"),
         F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join("left", "\n")).alias("kept"),
         F.coalesce(F.size("left") == 0, F.lit(False)).alias("emptied"),
     )
-    n_lines, remaining = count(F.col("text")), F.when(F.col("emptied"), 0).otherwise(count(F.col("kept")))
+    remaining = F.when(F.col("gone").isNull(), F.col("n_lines")).when(F.col("emptied"), 0).otherwise(_count_lines(F.col("kept")))
     return result.select(
         F.col("doc.doc_id").alias("doc_id"), F.col("kept").alias("text"), *(F.col("others")[c].alias(c) for c in others),
-        n_lines.cast("long").alias("n_lines"), (n_lines - remaining).cast("long").alias("n_removed"),
+        F.col("n_lines").cast("long").alias("n_lines"), (F.col("n_lines") - remaining).cast("long").alias("n_removed"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -110,6 +111,17 @@ def test_planted_passages_are_removed(spark):
     assert got == want | {100: ("la\nla\nla", 0)}
 
 
+def test_long_copies_take_time_in_proportion_to_their_lines(spark):
+    """A made-up text of many lines and its copy; keeping all lines beside every repeated passage fills the memory."""
+    from quillspark.llm.line_chunks import remove_repeated_chunks
+
+    text = "\n".join(f"Entry {i} of a long list, with a few more words." for i in range(20_000))
+    start = time.monotonic()
+    got = remove_repeated_chunks(spark.createDataFrame([(1, text), (2, text + "\nThe end.")], "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in got} == {1: (text, 20_000, 0), 2: ("The end.", 20_001, 20_000)}
+    assert time.monotonic() - start < 45
+
+
 def test_repeated_strings_against_brute_force(docs, empty, monkeypatch):
     from quillspark.llm import repeated_strings
 
